@@ -74,7 +74,7 @@ def regex_found(text: str | Column, pattern: str | Column) -> Column:
     t, p = col(text), col(pattern)
     return (
         F.when(t.isNull() | p.isNull(), F.lit(None).cast("boolean"))
-        .when(valid_regex(p), t.rlike(p))
+        .when(valid_regex(p), F.regexp_like(t, p))
         .otherwise(F.lit(False))
     )
 
