@@ -23,7 +23,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Without a configured checkpoint folder the frame is returned as it is:
+    results are the same, only a lost executor means recomputing from the
+    sources instead of re-reading the written copy.
+    """
+    if not has_checkpoint_root(df.sparkSession):
+        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
