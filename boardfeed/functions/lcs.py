@@ -4,9 +4,12 @@
 case-sensitive; two empty strings have similarity 1.
 
 LCS lengths use the bit-parallel recurrence ``V = (V + (V & M)) | (V & ~M)``
-(Hyyrö 2004) with the pattern's match masks ``M`` in 64-bit words and carry
-propagated between words, evaluated for one pattern against many texts at
-once. These helpers run inside Spark tasks on Arrow batches.
+(Hyyrö 2004): every pattern keeps its match masks ``M`` in 64-bit words and
+the carry is propagated between words. One step of the recurrence advances
+a whole block of (pattern, text) pairs at once, so a block of ``p``
+patterns against ``t`` texts costs ``max text length`` numpy passes over
+``p * t`` words instead of a Python loop per pair. These helpers run inside
+Spark tasks on Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from __future__ import annotations
 import numpy as np
 
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Pairs scored per numpy pass (~8 bytes per pair and word); small enough to stay in CPU cache.
+BLOCK_PAIRS = 1 << 15
+# Texts per block: texts are grouped by length so a block's loop stops at its own longest text.
+TEXT_BLOCK = 128
 
 
 def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -27,107 +34,148 @@ def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-def lcs_lengths(pattern: str, codes: np.ndarray, lens: np.ndarray) -> np.ndarray:
-    """LCS length of ``pattern`` with every row of ``codes`` (as from ``encode``)."""
-    n = codes.shape[0]
-    m = len(pattern)
-    if m == 0 or n == 0:
-        return np.zeros(n, dtype=np.int64)
+def lcs_matrix(pcodes: np.ndarray, plens: np.ndarray, tcodes: np.ndarray, tlens: np.ndarray) -> np.ndarray:
+    """LCS length of every pattern (rows of ``pcodes``) with every text (rows of ``tcodes``).
+
+    Inputs are as from ``encode``; returns a (patterns, texts) int64 matrix.
+    """
+    n_p, n_t = len(plens), len(tlens)
+    if n_p == 0 or n_t == 0 or int(plens.max()) == 0 or int(tlens.max()) == 0:
+        return np.zeros((n_p, n_t), dtype=np.int64)
+    m = int(plens.max())
     words = (m + 63) // 64
-    pcodes = np.frombuffer(pattern.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-    chars = np.unique(pcodes)
-    table = np.zeros((len(chars) + 1, words), dtype=np.uint64)
-    slot = np.searchsorted(chars, pcodes)
-    for pos, s in enumerate(slot):
-        table[s, pos // 64] |= np.uint64(1) << np.uint64(pos % 64)
-    width = int(lens.max()) if n else 0
-    sub = codes[:, :width]
-    idx = np.searchsorted(chars, sub)
-    idx_c = np.minimum(idx, len(chars) - 1)
-    idx = np.where(chars[idx_c] == sub, idx_c, len(chars))
-    v = np.full((words, n), _ALL, dtype=np.uint64)
+    pc = pcodes[:, :m]
+    valid = pc >= 0
+    alphabet = np.unique(pc[valid])
+    n_a = len(alphabet) + 1  # last slot: characters absent from every pattern (and padding)
+    rows, pos = np.nonzero(valid)
+    table = np.zeros((n_p, n_a, words), dtype=np.uint64)
+    bits = np.left_shift(np.uint64(1), (pos % 64).astype(np.uint64))
+    np.bitwise_or.at(table, (rows, np.searchsorted(alphabet, pc[rows, pos]), pos // 64), bits)
+    table = table.reshape(n_p * n_a, words)
+
+    width = int(tlens.max())
+    tc = tcodes[:, :width]
+    slot = np.minimum(np.searchsorted(alphabet, tc), n_a - 2)
+    slot = np.where(alphabet[slot] == tc, slot, n_a - 1)
+    base = (np.arange(n_p, dtype=np.int64) * n_a)[:, None]
+
+    v = np.full((words, n_p * n_t), _ALL, dtype=np.uint64)
     for j in range(width):
-        masks = table[idx[:, j]]
-        carry = np.zeros(n, dtype=np.uint64)
+        masks = table[(base + slot[:, j][None, :]).ravel()]
+        if words == 1:
+            vw, mw = v[0], masks[:, 0]
+            v[0] = (vw + (vw & mw)) | (vw & ~mw)
+            continue
+        carry = np.zeros(n_p * n_t, dtype=np.uint64)
         for w in range(words):
-            vw = v[w]
-            mw = masks[:, w]
-            u = vw & mw
-            t = vw + u
+            vw, mw = v[w], masks[:, w]
+            t = vw + (vw & mw)
             c1 = t < vw
             t2 = t + carry
             c2 = t2 < t
             v[w] = t2 | (vw & ~mw)
             carry = (c1 | c2).astype(np.uint64)
-    zeros = words * 64 - np.bitwise_count(v).sum(axis=0).astype(np.int64)
-    return zeros
+    zeros = words * 64 - np.bitwise_count(v).sum(axis=0, dtype=np.int64)
+    return zeros.reshape(n_p, n_t)
 
 
-def similarity(lcs: np.ndarray, la: int, lbs: np.ndarray) -> np.ndarray:
-    total = (la + lbs).astype(np.float64)
+def similarity(lcs: np.ndarray, la, lbs: np.ndarray) -> np.ndarray:
+    total = np.add(la, lbs).astype(np.float64)
     with np.errstate(divide="ignore", invalid="ignore"):
         out = 2.0 * lcs / total
     return np.where(total == 0, 1.0, out)
 
 
 def lcs_similarity(a: str, b: str) -> float:
-    """Similarity of one pair (reference helper for small inputs and tests)."""
-    codes, lens = encode([b])
-    return float(similarity(lcs_lengths(a, codes, lens), len(a), lens)[0])
+    """Similarity of one pair (helper for small inputs and tests)."""
+    pc, pl = encode([a])
+    tc, tl = encode([b])
+    return float(similarity(lcs_matrix(pc, pl, tc, tl)[0], len(a), tl)[0])
 
 
-def best_matches(left: list[str], lookup: list[str], chunk: int = 1024) -> tuple[list, list]:
+def _blocks(left: list[str], lookup: list[str], min_sim: float | None = None):
+    """Yield (left indices, lookup indices, similarity matrix) over length-sorted blocks.
+
+    With ``min_sim``, a block is skipped when even the length bound
+    ``2 * min(la, lb) / (la + lb)`` of every pair in it stays below ``min_sim``.
+    """
+    lcodes, llens = encode(left)
+    tcodes, tlens = encode(lookup)
+    lorder = np.argsort(llens, kind="stable")
+    torder = np.argsort(tlens, kind="stable")
+    for ts in range(0, len(lookup), TEXT_BLOCK):
+        tsel = torder[ts : ts + TEXT_BLOCK]
+        tw = max(int(tlens[tsel].max()), 1)
+        tc, tl = tcodes[tsel, :tw], tlens[tsel]
+        step = max(1, BLOCK_PAIRS // len(tsel))
+        for ls in range(0, len(left), step):
+            lsel = lorder[ls : ls + step]
+            lw = max(int(llens[lsel].max()), 1)
+            ll = llens[lsel]
+            if min_sim is not None:
+                bound = similarity(np.minimum(ll[:, None], tl[None, :]), ll[:, None], tl[None, :])
+                if not (bound >= min_sim).any():
+                    continue
+            lcs = lcs_matrix(lcodes[lsel, :lw], ll, tc, tl)
+            yield lsel, tsel, similarity(lcs, ll[:, None], tl[None, :])
+
+
+def best_matches(left: list[str], lookup: list[str]) -> tuple[list, list]:
     """For every left text, the most similar lookup text (ties: smallest in code-point order).
 
-    Candidates are visited in decreasing order of the length bound
-    ``2 * min(la, lb) / (la + lb)``; once that bound falls below the best
-    similarity found, no remaining candidate can win or tie, so the search
-    stops early without changing the result.
+    Every pair either is scored or provably cannot win: text blocks are
+    visited nearest in length first, and a block is skipped only when the
+    length bound ``2 * min(la, lb) / (la + lb)`` of each of its pairs is
+    strictly below the best similarity its left text already has. There is
+    no threshold and no candidate cap.
     """
     if not lookup:
         return [None] * len(left), [None] * len(left)
-    order = sorted(range(len(lookup)), key=lambda i: lookup[i])
-    look = [lookup[i] for i in order]
-    codes, lens = encode(look)
-    best_key, best_sim = [], []
-    for a in left:
-        la = len(a)
-        total = la + lens
-        bound = np.where(total == 0, 1.0, 2.0 * np.minimum(la, lens) / np.maximum(total, 1))
-        visit = np.lexsort((np.arange(len(look)), -bound))
-        top_sim, top_idx = -1.0, -1
-        for start in range(0, len(visit), chunk):
-            sel = visit[start : start + chunk]
-            if bound[sel[0]] < top_sim:
-                break
-            sims = similarity(lcs_lengths(a, codes[sel], lens[sel]), la, lens[sel])
-            mx = sims.max()
-            if mx >= top_sim:
-                cand = sel[sims == mx].min()
-                if mx > top_sim or cand < top_idx:
-                    top_sim, top_idx = float(mx), int(cand)
-        best_key.append(look[top_idx])
-        best_sim.append(top_sim)
-    return best_key, best_sim
+    if not left:
+        return [], []
+    look = sorted(set(lookup))  # position in this list is the code-point rank used for ties
+    lcodes, llens = encode(left)
+    tcodes, tlens = encode(look)
+    lorder = np.argsort(llens, kind="stable")
+    torder = np.argsort(tlens, kind="stable")
+    tblocks = [torder[i : i + TEXT_BLOCK] for i in range(0, len(look), TEXT_BLOCK)]
+    tmid = np.array([np.median(tlens[b]) for b in tblocks])
+    best_sim = np.full(len(left), -1.0)
+    best_rank = np.full(len(left), len(look), dtype=np.int64)
+    step = max(1, BLOCK_PAIRS // TEXT_BLOCK)
+    for ls in range(0, len(left), step):
+        lsel = lorder[ls : ls + step]
+        ll = llens[lsel]
+        lw = max(int(ll.max()), 1)
+        lc = lcodes[lsel, :lw]
+        bs, br = best_sim[lsel], best_rank[lsel]
+        for bi in np.argsort(np.abs(tmid - np.median(ll)), kind="stable"):
+            tsel = tblocks[bi]
+            tl = tlens[tsel]
+            bound = similarity(np.minimum(ll[:, None], tl[None, :]), ll[:, None], tl[None, :]).max(axis=1)
+            if (bound < bs).all():
+                continue
+            tw = max(int(tl.max()), 1)
+            sims = similarity(lcs_matrix(lc, ll, tcodes[tsel, :tw], tl), ll[:, None], tl[None, :])
+            mx = sims.max(axis=1)
+            cand = np.where(sims == mx[:, None], tsel[None, :], len(look)).min(axis=1)
+            better = (mx > bs) | ((mx == bs) & (cand < br))
+            bs = np.where(better, mx, bs)
+            br = np.where(better, cand, br)
+        best_sim[lsel], best_rank[lsel] = bs, br
+    return [look[r] for r in best_rank], [float(s) for s in best_sim]
 
 
 def close_pairs(left: list[str], lookup: list[str], min_sim: float) -> tuple[list, list, list]:
-    """All (left, lookup, sim) with ``sim >= min_sim``; the length bound skips hopeless pairs."""
+    """All (left, lookup, sim) with ``sim >= min_sim``."""
     out_l, out_r, out_s = [], [], []
     if not lookup or not left:
         return out_l, out_r, out_s
-    codes, lens = encode(lookup)
-    for a in left:
-        la = len(a)
-        total = la + lens
-        bound = np.where(total == 0, 1.0, 2.0 * np.minimum(la, lens) / np.maximum(total, 1))
-        sel = np.nonzero(bound >= min_sim)[0]
-        if len(sel) == 0:
-            continue
-        sims = similarity(lcs_lengths(a, codes[sel], lens[sel]), la, lens[sel])
-        keep = sims >= min_sim
-        for i, s in zip(sel[keep], sims[keep]):
-            out_l.append(a)
-            out_r.append(lookup[i])
+    for lsel, tsel, sims in _blocks(left, lookup, min_sim):
+        li, ti = np.nonzero(sims >= min_sim)
+        for a, b, s in zip(lsel[li], tsel[ti], sims[li, ti]):
+            out_l.append(left[a])
+            out_r.append(lookup[b])
             out_s.append(float(s))
     return out_l, out_r, out_s

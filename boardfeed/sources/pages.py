@@ -125,9 +125,22 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-page work at least one partition per core.
+
+    A large page table already arrives in many file splits and is left as
+    it is; only a table read as fewer splits than cores (a file with one
+    row group) is redistributed round-robin.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per input page: path, mtime, UTF-8 length of the html, has_table, parsed rows."""
-    src = pages.select("path", "mtime", F.octet_length("html").cast("bigint").alias("length"), "html")
+    src = spread(pages.select("path", "mtime", F.octet_length("html").cast("bigint").alias("length"), "html"))
     return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
@@ -148,5 +161,10 @@ def outcome(parsed: DataFrame) -> DataFrame:
 
 
 def latest_per_path(df: DataFrame) -> DataFrame:
-    """One row per path: the one with the latest mtime (repeated pages are copies)."""
-    return df.groupBy("path").agg(F.max_by(F.struct(*[c for c in df.columns]), F.col("mtime")).alias("_r")).select("_r.*")
+    """One row per path: the one with the latest mtime (repeated pages are copies).
+
+    The shuffle by path has an explicit partition count so that adaptive
+    execution does not fold the pages (few rows, much parsing) into one task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "path").groupBy("path").agg(F.max_by(F.struct(*[c for c in df.columns]), F.col("mtime")).alias("_r")).select("_r.*")
