@@ -34,50 +34,110 @@ def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, lens
 
 
-def lcs_matrix(pcodes: np.ndarray, plens: np.ndarray, tcodes: np.ndarray, tlens: np.ndarray) -> np.ndarray:
-    """LCS length of every pattern (rows of ``pcodes``) with every text (rows of ``tcodes``).
-
-    Inputs are as from ``encode``; returns a (patterns, texts) int64 matrix.
-    """
-    n_p, n_t = len(plens), len(tlens)
-    if n_p == 0 or n_t == 0 or int(plens.max()) == 0 or int(tlens.max()) == 0:
-        return np.zeros((n_p, n_t), dtype=np.int64)
-    m = int(plens.max())
+def _mask_table(pcodes: np.ndarray, plens: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Match masks of every pattern: (patterns * (alphabet + 1), words) table, alphabet, words."""
+    m = max(int(plens.max()), 1)
     words = (m + 63) // 64
     pc = pcodes[:, :m]
     valid = pc >= 0
     alphabet = np.unique(pc[valid])
     n_a = len(alphabet) + 1  # last slot: characters absent from every pattern (and padding)
     rows, pos = np.nonzero(valid)
-    table = np.zeros((n_p, n_a, words), dtype=np.uint64)
+    table = np.zeros((len(plens), n_a, words), dtype=np.uint64)
     bits = np.left_shift(np.uint64(1), (pos % 64).astype(np.uint64))
     np.bitwise_or.at(table, (rows, np.searchsorted(alphabet, pc[rows, pos]), pos // 64), bits)
-    table = table.reshape(n_p * n_a, words)
+    return table.reshape(len(plens) * n_a, words), alphabet, words
+
+
+def _slots(alphabet: np.ndarray, tcodes: np.ndarray) -> np.ndarray:
+    """Alphabet slot of every text character; characters not in any pattern get the last slot."""
+    n_a = len(alphabet) + 1
+    if len(alphabet) == 0:
+        return np.full(tcodes.shape, n_a - 1, dtype=np.int64)
+    slot = np.minimum(np.searchsorted(alphabet, tcodes), n_a - 2)
+    return np.where(alphabet[slot] == tcodes, slot, n_a - 1)
+
+
+def _advance(v: np.ndarray, masks: np.ndarray) -> None:
+    """One step of the bit-parallel recurrence for every pair (column of ``v``), in place."""
+    words = v.shape[0]
+    if words == 1:
+        vw, mw = v[0], masks[:, 0]
+        v[0] = (vw + (vw & mw)) | (vw & ~mw)
+        return
+    carry = np.zeros(v.shape[1], dtype=np.uint64)
+    for w in range(words):
+        vw, mw = v[w], masks[:, w]
+        t = vw + (vw & mw)
+        c1 = t < vw
+        t2 = t + carry
+        c2 = t2 < t
+        v[w] = t2 | (vw & ~mw)
+        carry = (c1 | c2).astype(np.uint64)
+
+
+def _zeros(v: np.ndarray) -> np.ndarray:
+    return v.shape[0] * 64 - np.bitwise_count(v).sum(axis=0, dtype=np.int64)
+
 
+def lcs_matrix(pcodes: np.ndarray, plens: np.ndarray, tcodes: np.ndarray, tlens: np.ndarray) -> np.ndarray:
+    """LCS length of every pattern (rows of ``pcodes``) with every text (rows of ``tcodes``).
+
+    Inputs are as from ``encode``; returns a (patterns, texts) int64 matrix.
+    """
+    n_p, n_t = len(plens), len(tlens)
+    if n_p == 0 or n_t == 0 or int(plens.max()) == 0 or int(tlens.max()) == 0:
+        return np.zeros((n_p, n_t), dtype=np.int64)
+    table, alphabet, words = _mask_table(pcodes, plens)
+    n_a = len(alphabet) + 1
     width = int(tlens.max())
-    tc = tcodes[:, :width]
-    slot = np.minimum(np.searchsorted(alphabet, tc), n_a - 2)
-    slot = np.where(alphabet[slot] == tc, slot, n_a - 1)
+    slot = _slots(alphabet, tcodes[:, :width])
     base = (np.arange(n_p, dtype=np.int64) * n_a)[:, None]
-
     v = np.full((words, n_p * n_t), _ALL, dtype=np.uint64)
     for j in range(width):
-        masks = table[(base + slot[:, j][None, :]).ravel()]
-        if words == 1:
-            vw, mw = v[0], masks[:, 0]
-            v[0] = (vw + (vw & mw)) | (vw & ~mw)
-            continue
-        carry = np.zeros(n_p * n_t, dtype=np.uint64)
-        for w in range(words):
-            vw, mw = v[w], masks[:, w]
-            t = vw + (vw & mw)
-            c1 = t < vw
-            t2 = t + carry
-            c2 = t2 < t
-            v[w] = t2 | (vw & ~mw)
-            carry = (c1 | c2).astype(np.uint64)
-    zeros = words * 64 - np.bitwise_count(v).sum(axis=0, dtype=np.int64)
-    return zeros.reshape(n_p, n_t)
+        _advance(v, table[(base + slot[:, j][None, :]).ravel()])
+    return _zeros(v).reshape(n_p, n_t)
+
+
+def lcs_pairs(pcodes: np.ndarray, plens: np.ndarray, tcodes: np.ndarray, tlens: np.ndarray,
+              pid: np.ndarray, tid: np.ndarray) -> np.ndarray:
+    """LCS length of the pairs (pattern ``pid[i]``, text ``tid[i]``), one per pair."""
+    n = len(pid)
+    if n == 0 or len(plens) == 0 or len(tlens) == 0 or int(plens.max()) == 0 or int(tlens.max()) == 0:
+        return np.zeros(n, dtype=np.int64)
+    table, alphabet, words = _mask_table(pcodes, plens)
+    n_a = len(alphabet) + 1
+    width = int(tlens[tid].max())
+    slot = _slots(alphabet, tcodes[:, :width])
+    base = pid.astype(np.int64) * n_a
+    v = np.full((words, n), _ALL, dtype=np.uint64)
+    for j in range(width):
+        _advance(v, table[base + slot[tid, j]])
+    return _zeros(v)
+
+
+def pair_similarities(a: list[str], b: list[str]) -> np.ndarray:
+    """Similarity of every pair ``(a[i], b[i])``.
+
+    Pairs are scored in blocks of one pattern length class and one text
+    length class, so each block's loop stops at its own longest text.
+    """
+    n = len(a)
+    out = np.zeros(n, dtype=np.float64)
+    if n == 0:
+        return out
+    alen = np.fromiter((len(x) for x in a), dtype=np.int64, count=n)
+    blen = np.fromiter((len(x) for x in b), dtype=np.int64, count=n)
+    order = np.lexsort((blen, (alen + 63) // 64))
+    for s in range(0, n, BLOCK_PAIRS):
+        sel = order[s : s + BLOCK_PAIRS]
+        pats, pid = np.unique(np.array([a[i] for i in sel], dtype=object), return_inverse=True)
+        txts, tid = np.unique(np.array([b[i] for i in sel], dtype=object), return_inverse=True)
+        pc, pl = encode(list(pats))
+        tc, tl = encode(list(txts))
+        lcs = lcs_pairs(pc, pl, tc, tl, pid.ravel(), tid.ravel())
+        out[sel] = similarity(lcs, alen[sel], blen[sel])
+    return out
 
 
 def similarity(lcs: np.ndarray, la, lbs: np.ndarray) -> np.ndarray:

@@ -24,6 +24,14 @@ def best_match_keys(spark: SparkSession, base: str) -> DataFrame:
     return matching.best_match_keys(_keys(tables.snap_rows(spark, base)), _keys(tables.forecasts(spark, base)))
 
 
+def match_keys_blocked(spark: SparkSession, base: str) -> DataFrame:
+    """Most similar forecast key for every live game key, scoring only pairs that share a q-gram.
+
+    Keys without any candidate are matched exactly against all forecast keys.
+    """
+    return matching.blocked_best_match_keys(_keys(tables.snap_rows(spark, base)), _keys(tables.forecasts(spark, base)))
+
+
 def _now(spark: SparkSession, base: str, now):
     return params.newest_capture(tables.snap_rows(spark, base)) if now is None else now
 

@@ -84,3 +84,42 @@ def test_recognise_latest_given_brute_force_best(spark, sf001):
     exp = Counter(tuple(_norm(x) for x in r) for r in con.sql(RECOGNISE_LATEST_GIVEN_BEST_SQL).fetchall())
     got = Counter(rows_of_spark(linking.recognise_latest(spark, sf001)))
     assert got == exp
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_blocked_match_is_exactly_scored_and_close_to_exact(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {r.key: r for r in linking.match_keys_blocked(spark, base).collect()}
+    left = _keys(base, "snap_rows")
+    look = [k for k in _keys(base, "forecasts") if k is not None]
+    exp = brute.best([k for k in left if k is not None], look)
+    assert set(got) == set(left)
+    for k in left:
+        r = got[k]
+        if k is None:
+            assert (r.bm, r.sim, r.method) == (None, None, None)
+            continue
+        # the reported pair is scored exactly, never better than the exact best
+        assert r.bm in look and math.isclose(r.sim, float(brute.sims([(k, r.bm)])[0]))
+        assert r.sim <= exp[k][1] + 1e-12
+        if r.method == "exact":
+            assert (r.bm, r.n_candidates) == (exp[k][0], len(set(look)))
+    agree = sum(got[k].bm == exp[k][0] for k in exp) / len(exp)
+    assert agree >= 0.9, agree
+
+
+def test_blocked_match_falls_back_to_exact_without_shared_grams(spark):
+    from pyspark.sql import functions as F
+
+    from boardfeed.operators import matching
+
+    # made-up keys: "Xq - Zw" shares no 3-gram with any lookup key
+    left = spark.createDataFrame([("Aldenholt United - Brinmoor",), ("Xq - Zw",), (None,)], "key string")
+    look = spark.createDataFrame([("Aldenholt Utd - Brinmoor",), ("Carrow Vale - Dunmere",)], "key string")
+    got = {r.key: r for r in matching.blocked_best_match_keys(left, look).collect()}
+    assert got["Aldenholt United - Brinmoor"].bm == "Aldenholt Utd - Brinmoor"
+    assert got["Aldenholt United - Brinmoor"].method == "blocked"
+    exp = brute.best(["Xq - Zw"], ["Aldenholt Utd - Brinmoor", "Carrow Vale - Dunmere"])["Xq - Zw"]
+    assert (got["Xq - Zw"].bm, got["Xq - Zw"].method) == (exp[0], "exact")
+    assert got[None].bm is None
+    assert left.where(F.col("key").isNotNull()).count() == 2
