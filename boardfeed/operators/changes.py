@@ -5,11 +5,12 @@ by both teams. Observations are ordered by ``(mtime, row_no, path)``.
 
 Skew. A window partitioned by the entity alone puts every observation of a
 hot game into one task. ``with_neighbours`` instead partitions by
-``(entity, time bucket)``: each bucket looks up its neighbours' boundary rows
-(the last row of the previous non-empty bucket and the first row of the next
-one) from a small per-bucket aggregate and prepends/appends them as
-placeholder rows, so ``lag``/``lead`` see across bucket edges exactly. One
-shuffle of the full table, plus two shuffles of one row per entity and bucket.
+``(entity, time bucket)`` and computes ``lag``/``lead`` inside each bucket;
+only a bucket's first and last rows can have a neighbour in another bucket,
+and those come from a small per-entity window over the buckets' edge rows
+(the last row of the previous non-empty bucket, the first row of the next).
+One shuffle of the full table, plus shuffles of at most two rows per entity
+and bucket.
 
 Repeated copies of a capture row are equal in every column and sort next to
 each other, so a copy can never be a change against its twin: the previous-
@@ -32,9 +33,20 @@ FIXTURE = ["league", "t1", "t2"]
 BUCKET_SECONDS = 3600
 
 
+# Bucket of rows without a capture time: sorts before every real bucket,
+# as NULL capture times sort first within a game.
+NULL_BUCKET = -(2**62)
+
+
 def _bucket(order_col: str, seconds: int) -> Column:
     since_epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(order_col))
-    return F.floor(since_epoch / F.lit(seconds))
+    return F.coalesce(F.floor(since_epoch / F.lit(seconds)), F.lit(NULL_BUCKET))
+
+
+def _entity_part(c: str, trim: bool) -> Column:
+    """Entity column as a non-NULL join key: 'v' + value, or 'n' for NULL (a value of its own)."""
+    v = strip(c) if trim else F.col(c).cast("string")
+    return F.coalesce(F.concat(F.lit("v"), v), F.lit("n"))
 
 
 def with_neighbours(
@@ -52,45 +64,44 @@ def with_neighbours(
     value of its own. The result has the input's columns plus the neighbour
     columns, with exactly the values ``lag``/``lead`` over a window
     partitioned by the entity would give.
+
+    Plan: one shuffle of the rows by (entity, bucket) and a window inside
+    each bucket. The bucket's first and last rows (one or two per bucket)
+    are the only rows whose neighbour lies in another bucket; they go
+    through a small window per entity ordered by bucket, and the result
+    joins back on (entity, bucket), a partitioning the rows already have.
     """
     ent = [f"_e{i}" for i in range(len(entity))]
-    ent_exprs = [(strip(c) if trim_entity else F.col(c)).alias(e) for c, e in zip(entity, ent)]
-    tagged = df.select("*", *ent_exprs, _bucket(order[0], bucket_seconds).alias("_b"))
-
+    keys = ent + ["_b"]
+    tagged = df.select(
+        "*", *[_entity_part(c, trim_entity).alias(e) for c, e in zip(entity, ent)],
+        _bucket(order[0], bucket_seconds).alias("_b"),
+    )
     vals = F.struct(*[F.col(c).alias(c) for c in cols])
-    rank = F.struct(*[F.col(c) for c in order])
-    aggs = [F.max_by(vals, rank).alias("_last")]
-    if want_next:
-        aggs.append(F.min_by(vals, rank).alias("_first"))
-    edges = tagged.groupBy(*ent, "_b").agg(*aggs)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    inner = tagged.select("*", F.lag(vals).over(w).alias("_p"), F.lead(vals).over(w).alias("_n"))
+
+    edge_rows = inner.where(F.col("_p").isNull() | F.col("_n").isNull()).select(
+        *keys,
+        F.when(F.col("_n").isNull(), vals).alias("_last"),
+        F.when(F.col("_p").isNull(), vals).alias("_first"),
+    )
+    edges = edge_rows.groupBy(*keys).agg(F.max("_last").alias("_last"), F.max("_first").alias("_first"))
     wb = Window.partitionBy(*ent).orderBy("_b")
     links = edges.select(
-        *ent, "_b",
+        *keys,
         F.lag("_last").over(wb).alias("_pl"),
         *([F.lead("_first").over(wb).alias("_nf")] if want_next else []),
     )
-
-    parts = [tagged.withColumn("_v", F.lit(1))]
-    parts.append(
-        links.where(F.col("_pl").isNotNull()).select(
-            *ent, "_b", *[F.col("_pl")[c].alias(c) for c in cols], F.lit(0).alias("_v")
-        )
-    )
-    if want_next:
-        parts.append(
-            links.where(F.col("_nf").isNotNull()).select(
-                *ent, "_b", *[F.col("_nf")[c].alias(c) for c in cols], F.lit(2).alias("_v")
-            )
-        )
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p, allowMissingColumns=True)
-
-    w = Window.partitionBy(*ent, "_b").orderBy("_v", *order)
-    neigh = [F.lag(c).over(w).alias(f"prev_{c}") for c in cols]
+    joined = inner.join(links, keys, "left")
+    neigh = [
+        F.when(F.col("_p").isNull(), F.col("_pl")[c]).otherwise(F.col("_p")[c]).alias(f"prev_{c}") for c in cols
+    ]
     if want_next:
-        neigh += [F.lead(c).over(w).alias(f"next_{c}") for c in cols]
-    return allrows.select("*", *neigh).where(F.col("_v") == 1).drop(*ent, "_b", "_v")
+        neigh += [
+            F.when(F.col("_n").isNull(), F.col("_nf")[c]).otherwise(F.col("_n")[c]).alias(f"next_{c}") for c in cols
+        ]
+    return joined.select(*df.columns, *neigh)
 
 
 def changed_from_previous() -> Column:

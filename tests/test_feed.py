@@ -72,3 +72,35 @@ def test_change_window_is_one_shuffle_of_the_table(spark, sf001):
 
     plan = changes.detect_changes(tables.snap_rows(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("want_next", [False, True])
+def test_bucketed_neighbours_equal_one_window_per_entity(spark, want_next):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from boardfeed.functions.columns import strip
+    from boardfeed.operators import changes
+
+    # made-up observations: padded and NULL entity parts, NULL capture times,
+    # NULL scores and long silences that leave buckets empty
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 1, 10, 0, 0)
+    rows = []
+    for i in range(600):
+        league = rnd.choice(["L1", " L1", "L2", None])
+        t1 = rnd.choice(["A", "A ", "B", None])
+        mtime = None if rnd.random() < 0.03 else base + dt.timedelta(seconds=rnd.choice([rnd.randint(0, 900), rnd.randint(5000, 9000)]))
+        rows.append((f"p{i % 40}", i, mtime, league, t1, rnd.choice(["0 - 0", "1 - 0", None]), rnd.choice(["FT", "12'", None])))
+    df = spark.createDataFrame(rows, "path string, row_no int, mtime timestamp_ntz, league string, t1 string, score string, status string")
+    got = changes.with_neighbours(df, ["league", "t1"], ["score", "status"], want_next=want_next, bucket_seconds=60)
+    w = Window.partitionBy(strip("league"), strip("t1")).orderBy("mtime", "row_no", "path")
+    exp = df.select(
+        "*", F.lag("score").over(w).alias("prev_score"), F.lag("status").over(w).alias("prev_status"),
+        *([F.lead("score").over(w).alias("next_score"), F.lead("status").over(w).alias("next_status")] if want_next else []),
+    )
+    cols = exp.columns
+    assert sorted(got.select(*cols).collect()) == sorted(exp.collect())
