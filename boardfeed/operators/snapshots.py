@@ -15,23 +15,18 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def newest_mtime(rows: DataFrame) -> DataFrame:
-    """One-row frame ``_newest``: the largest capture time (two-phase max, no global sort)."""
-    return rows.agg(F.max("mtime").alias("_newest"))
-
-
 def latest_capture(rows: DataFrame) -> DataFrame:
     """All distinct rows whose capture time equals the newest one (ties kept).
 
-    Written as a filter against a scalar aggregate instead of a global rank
-    window, so no single task ever holds the whole table.
+    The newest capture time is resolved first (a max over the ``mtime``
+    column alone) and then used as a literal, so the filter reaches the
+    Parquet scan and row groups of older captures are skipped by their
+    statistics; no global rank window, no task ever holds the whole table.
     """
-    newest = newest_mtime(rows)
-    return (
-        rows.join(newest.hint("broadcast"), F.col("mtime") == F.col("_newest"), "inner")
-        .drop("_newest")
-        .distinct()
-    )
+    newest = rows.agg(F.max("mtime")).first()[0]
+    if newest is None:
+        return rows.where(F.lit(False)).distinct()
+    return rows.where(F.col("mtime") == F.lit(newest).cast("timestamp_ntz")).distinct()
 
 
 def high_water_mark(rows: DataFrame, since: Column | None = None) -> DataFrame:
