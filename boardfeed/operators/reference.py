@@ -50,6 +50,39 @@ def build_reference_list(old_list: DataFrame) -> DataFrame:
     )
 
 
+REFERENCE_CSV_SCHEMA = "league string, info string"
+
+
+def write_reference_list(ref: DataFrame, out: str) -> None:
+    """Write the two-column list as CSV with a header row ``league,info``.
+
+    The list has a fixed, small size, so it is written as one file that
+    people can edit. Names keep their blanks; NULL and the empty name are
+    both written as an empty field and read back as NULL (an empty name can
+    never match a league anyway).
+    """
+    (
+        ref.select("league", "info").coalesce(1).write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(out)
+    )
+
+
+def read_reference_list(spark, path: str) -> DataFrame:
+    """Read a reference list CSV (header ``league,info``) with a declared schema.
+
+    Only the first two columns are used; names keep their blanks here, the
+    joins trim them.
+    """
+    return (
+        spark.read.schema(REFERENCE_CSV_SCHEMA).option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("enforceSchema", False)
+        .csv(path)
+    )
+
+
 def with_league_info(rows: DataFrame, league_list: DataFrame, key_col: str = "league_key") -> DataFrame:
     """Left join rows to the reference pairs on trimmed league.
 

@@ -150,6 +150,15 @@ def league_list_build(spark: SparkSession, base: str) -> DataFrame:
     return reference.build_reference_list(tables.old_list(spark, base))
 
 
+def write_league_list(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Build the reference list from the older exclusion list and write it as CSV (header league,info).
+
+    Returns the list as read back from the written file.
+    """
+    reference.write_reference_list(league_list_build(spark, base), out)
+    return reference.read_reference_list(spark, out)
+
+
 LEAGUE_LIST_BUILD_SQL = f"SELECT NULLIF({t('not_these')}, '') AS league, 'no' AS info FROM old_list"
 
 

@@ -34,3 +34,33 @@ JOBS = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_league_list_csv_round_trip(spark, request, which, scratch_dir):
+    import os
+
+    base = request.getfixturevalue(which)
+    out = os.path.join(scratch_dir, "league_list_csv")
+    back = board.write_league_list(spark, base, out)
+    built = board.league_list_build(spark, base)
+    assert sorted(back.collect(), key=str) == sorted(built.collect(), key=str)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
+        assert fh.readline().strip() == "league,info"
+
+
+def test_reference_csv_keeps_blanks_and_reads_empty_as_null(spark, scratch_dir):
+    import os
+
+    from boardfeed.operators import reference
+
+    # made-up list rows: padded name, empty name, NULL name, comma and quote in a pattern
+    rows = [(" ESP D1 ", "no"), ("", "no"), (None, "no"), ("ENG PR", 'eng_premier|"x",y')]
+    df = spark.createDataFrame(rows, "league string, info string")
+    out = os.path.join(scratch_dir, "ref_csv")
+    reference.write_reference_list(df, out)
+    back = sorted(reference.read_reference_list(spark, out).collect(), key=str)
+    expected = [(" ESP D1 ", "no"), (None, "no"), (None, "no"), ("ENG PR", 'eng_premier|"x",y')]
+    assert back == sorted(spark.createDataFrame(expected, "league string, info string").collect(), key=str)
