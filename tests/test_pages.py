@@ -114,3 +114,21 @@ def test_name_times_across_clock_changes(spark):
         "snap/a/2026-11-01 01:30:00.rds": "2026-11-01 05:30:00",
         "snap/a/2026-03-02 10:00:00.123456.rds": "2026-03-02 15:00:00.123456",
     }
+
+
+def test_merge_keeps_latest_arrival_then_larger_score(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 10, 0, 0)
+    later = t0 + dt.timedelta(minutes=5)
+    schema = "path string, row_no int, mtime timestamp_ntz, score string, loaded_at timestamp_ntz"
+    # made-up rows: a repeated copy, a key re-sent later with another score, a tie on arrival time
+    existing = spark.createDataFrame(
+        [("p1", 1, t0, "0 - 0", t0), ("p1", 1, t0, "0 - 0", t0), ("p1", 2, t0, "1 - 0", t0), ("p2", 1, t0, "0 - 1", later)],
+        schema,
+    )
+    incoming = spark.createDataFrame(
+        [("p1", 2, t0, "1 - 1", later), ("p2", 1, t0, "0 - 2", later), ("p3", 1, t0, None, t0)], schema
+    )
+    got = sorted(tuple(r) for r in jobs.merge_rows(existing, incoming).select("path", "row_no", "score").collect())
+    assert got == [("p1", 1, "0 - 0"), ("p1", 2, "1 - 1"), ("p2", 1, "0 - 2"), ("p3", 1, None)]
