@@ -74,3 +74,22 @@ def test_run_writes_report_then_commits_mark(spark, sf001, scratch_dir):
     assert len(saved) == 1 and saved[0].last_get == res["new_mark"] and res["new_mark"] >= res["old_mark"]
     status = {r.status: r.time for r in spark.read.parquet(os.path.join(out, "status")).collect()}
     assert set(status) == {"cutoff", "last get"}
+
+
+def test_surprise_top_equals_sorting_the_linked_feed(spark, sf001):
+    import math
+
+    from boardfeed.operators import report as report_ops
+    from boardfeed.plans import linking
+
+    linked = report_ops.with_sections(linking.linked_feed(spark, sf001)).where("section = 'matched'")
+    rows = [r for r in linked.collect() if r.like is not None and not math.isnan(r.like)]
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.mtime.date(), []).append(r)
+    exp = set()
+    for day, rs in by_day.items():
+        rs.sort(key=lambda r: (-r.like, r.mtime, r.path, r.row_no, r.fname))
+        exp |= {(day, i + 1, r.path, r.row_no, r.fname, r.like) for i, r in enumerate(rs[:3])}
+    got = {(r.day, r.rank, r.path, r.row_no, r.fname, r.like) for r in report.surprise_top(spark, sf001, k=3).collect()}
+    assert got == exp and len(got) > 0
