@@ -40,8 +40,10 @@ FROM (SELECT DISTINCT * FROM snap_rows) s LEFT JOIN {REF_PAIRS} r ON {t('s.leagu
 
 def league_exclude(spark: SparkSession, base: str) -> DataFrame:
     """Distinct rows of wanted or unknown leagues."""
-    rows = tables.snap_rows(spark, base).distinct()
-    return reference.exclude_unwanted(rows, tables.league_list(spark, base)).select(*ROW_COLS)
+    # filtering first leaves fewer rows for the distinct's shuffle; distinct
+    # rows joined to distinct pairs are the distinct joined rows
+    rows = tables.snap_rows(spark, base)
+    return reference.exclude_unwanted(rows, tables.league_list(spark, base)).distinct().select(*ROW_COLS)
 
 
 _ENRICHED = f"""(SELECT s.*, r.info FROM (SELECT DISTINCT * FROM snap_rows) s
@@ -55,8 +57,8 @@ WHERE info IS NULL OR info <> 'no'
 
 def league_wanted_only(spark: SparkSession, base: str) -> DataFrame:
     """Distinct rows of leagues marked wanted, one row per matching pattern."""
-    rows = tables.snap_rows(spark, base).distinct()
-    return reference.keep_wanted(rows, tables.league_list(spark, base)).select(*ROW_COLS)
+    rows = tables.snap_rows(spark, base)
+    return reference.keep_wanted(rows, tables.league_list(spark, base)).distinct().select(*ROW_COLS)
 
 
 LEAGUE_WANTED_ONLY_SQL = f"""
@@ -71,8 +73,8 @@ def _live(rows: DataFrame) -> DataFrame:
 
 def live_scored_unfinished(spark: SparkSession, base: str) -> DataFrame:
     """Rows of wanted or unknown leagues showing a running score, not finished."""
-    rows = tables.snap_rows(spark, base).distinct()
-    out = reference.exclude_unwanted(_live(rows), tables.league_list(spark, base))
+    rows = tables.snap_rows(spark, base)
+    out = reference.exclude_unwanted(_live(rows), tables.league_list(spark, base)).distinct()
     return out.select(*ROW_COLS)
 
 
