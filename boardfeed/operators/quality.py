@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardfeed.functions.columns import SEASON_PATTERN, strip, strip_season, valid_regex
 from boardfeed.functions.scores import NOT_STARTED, _result
 from boardfeed.operators.reference import reference_pairs, wanted_only
+from boardfeed.operators.storage import broadcast_if_small
 
 FEED_CHECKS = ["repeated_row", "null_entity", "unparsed_score", "untrimmed_text", "unknown_league", "bad_clock"]
 
@@ -84,7 +85,7 @@ def competition_leagues(forecasts: DataFrame, league_list: DataFrame) -> DataFra
     """(fname, name_no_year, league, info) where the season-free file name matches the league pattern.
 
     The pattern side is the reference list (fixed size, about 170 wanted
-    patterns), broadcast and evaluated per file name; file names are
+    patterns), broadcast after a size check and evaluated per file name; file names are
     distinct first. Invalid patterns match nothing.
     """
     names = forecasts.where(F.col("fname").isNotNull()).select("fname").distinct().withColumn(
@@ -92,13 +93,13 @@ def competition_leagues(forecasts: DataFrame, league_list: DataFrame) -> DataFra
     )
     patterns = reference_pairs(league_list).where(wanted_only()).withColumn("_valid", valid_regex("info"))
     cond = patterns["_valid"] & F.regexp_like(names["name_no_year"], patterns["info"])
-    return names.join(F.broadcast(patterns), cond, "inner").select("fname", "name_no_year", "league", "info")
+    return names.join(broadcast_if_small(patterns), cond, "inner").select("fname", "name_no_year", "league", "info")
 
 
 def wanted_without_forecasts(rows: DataFrame, forecasts: DataFrame, league_list: DataFrame) -> DataFrame:
     """Wanted (league, info) pairs seen on the board that no forecast file name matches, with row counts."""
     patterns = reference_pairs(league_list).where(wanted_only())
     seen = rows.distinct().select(strip("league").alias("league")).groupBy("league").agg(F.count(F.lit(1)).alias("n_rows"))
-    on_board = seen.join(F.broadcast(patterns), "league", "inner")
+    on_board = seen.join(broadcast_if_small(patterns), "league", "inner")
     covered = competition_leagues(forecasts, league_list).select("league", "info").distinct()
     return on_board.join(covered, ["league", "info"], "left_anti").select("league", "info", "n_rows")

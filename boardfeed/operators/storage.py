@@ -38,3 +38,21 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Rows up to which a lookup side is broadcast after counting it.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after checking it has at most ``max_rows`` rows.
+
+    A larger side is returned without a hint, so the planner falls back to a
+    shuffle join (or, for a non-equi condition, a nested-loop join it sizes
+    itself) instead of shipping an unbounded table to every executor.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardfeed.operators import params, retention, snapshots
+from boardfeed.operators.storage import broadcast_if_small
 from boardfeed.sources import tables
 
 KEEP_DAYS = 7
@@ -54,7 +55,7 @@ def run_retention(spark: SparkSession, base: str, out: str, now: dt.datetime | N
 def keep_unexpired_days(parsed: DataFrame, expired_days: DataFrame) -> DataFrame:
     """The parsed rows of days that are not expired (input of a rewrite of the table)."""
     return parsed.withColumn("_day", F.to_date("mtime")).join(
-        F.broadcast(expired_days.select(F.col("day").alias("_day"))), "_day", "left_anti"
+        broadcast_if_small(expired_days.select(F.col("day").alias("_day"))), "_day", "left_anti"
     ).drop("_day")
 
 

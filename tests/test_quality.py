@@ -59,3 +59,15 @@ def test_invalid_patterns_are_flagged_and_match_nothing(spark):
     assert ("invalid_pattern", "AAA D1") in checks and ("padded", "BBB D1") in checks and ("duplicate_key", "BBB D1") in checks
     got = {(r.fname, r.league) for r in ops.competition_leagues(fc, ll).collect()}
     assert got == {("bbb_league_2026", "BBB D1")}
+
+
+def test_broadcast_only_after_size_check(spark):
+    from boardfeed.operators.storage import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(50)
+    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=20), "id")
+    joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=20), "id")
+    assert joined_small.count() == 10 and joined_big.count() == 50
+    assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
