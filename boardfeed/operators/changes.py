@@ -156,13 +156,13 @@ def changes_with_history(
     ent = entity + ["info"]
     feed = with_neighbours(rows_enriched, ent, ["score", "status"], bucket_seconds=bucket_seconds)
     feed = feed.where(changed_from_previous()).withColumn("is_new", flag_new(cutoff))
-    cohort = Window.partitionBy(*[strip(c) for c in entity], F.col("info"))
-    return (
-        feed.withColumn("_any_new", F.bool_or(F.col("is_new") == F.lit("new")).over(cohort))
-        .where(F.col("_any_new"))
-        .drop("_any_new")
-        .withColumn("key", game_key())
-    )
+    # Games with a new change: a distinct set (combined before the shuffle),
+    # then a semi-join; no window has to hold a whole game's history.
+    keyed = feed.select("*", *[_entity_part(c, True).alias(f"_g{i}") for i, c in enumerate(entity)])
+    games = [f"_g{i}" for i in range(len(entity))]
+    fresh = keyed.where(F.col("is_new") == F.lit("new")).select(*games, F.col("info").alias("_gi")).distinct()
+    cond = [keyed[g] == fresh[g] for g in games] + [keyed["info"].eqNullSafe(fresh["_gi"])]
+    return keyed.join(fresh, cond, "left_semi").drop(*games).withColumn("key", game_key())
 
 
 def collapse_runs(feed: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
