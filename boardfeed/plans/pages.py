@@ -20,8 +20,21 @@ def page_rows_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_outcomes(raw_pages: DataFrame) -> DataFrame:
-    """Outcome per distinct path (its latest copy): rows kept and 'no_table' / 'empty' / 'parsed'."""
-    return pages.outcome(pages.parse_pages(pages.latest_per_path(raw_pages.select("path", "mtime", "length", "html"))))
+    """Outcome per distinct path (its latest copy): rows kept and 'no_table' / 'empty' / 'parsed'.
+
+    Pages are parsed where they are read and only the small parse results
+    are shuffled to pick each path's latest copy; the raw html never moves.
+    """
+    parsed = pages.parse_pages(raw_pages.select("path", "mtime", "html"))
+    summary = parsed.select("path", "mtime", "length", "has_table", F.size("rows").alias("_n"))
+    latest = summary.groupBy("path").agg(
+        F.max_by(F.struct("mtime", "length", "has_table", "_n"), F.col("mtime")).alias("_r")
+    )
+    n = F.col("_r._n").cast("int")
+    return latest.select(
+        "path", F.col("_r.mtime").alias("mtime"), F.col("_r.length").alias("length"), n.alias("n_rows"),
+        F.when(~F.col("_r.has_table"), F.lit("no_table")).when(n == 0, F.lit("empty")).otherwise(F.lit("parsed")).alias("outcome"),
+    )
 
 
 def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
