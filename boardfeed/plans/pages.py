@@ -147,30 +147,45 @@ def capture_time_from_name(spark: SparkSession, base: str, cutoff: dt.datetime |
     """
     if cutoff is None:
         cutoff = params.cutoff_from_mark(tables.marks(spark, base))
-    return name_times(tables.snap_rows(spark, base).select("path").distinct(), cutoff)
+    # One path per capture file: written once so the name parsing below runs
+    # per file rather than being pushed down to every board row.
+    paths = materialize(tables.snap_rows(spark, base).select("path").distinct())
+    return name_times(paths, cutoff)
+
+
+# A capture file name: local 'YYYY-MM-DD HH:MM:SS' with an optional fraction of a second.
+NAME_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def name_times(paths: DataFrame, cutoff: dt.datetime | None) -> DataFrame:
     """``path, name_time``: the UTC instant written (as local time) in each file name.
 
     Names that do not parse and local times skipped by a clock change give
-    no row; a repeated local hour takes its earlier instant.
+    no row; a repeated local hour takes its earlier instant. The name has a
+    fixed layout once it matches ``NAME_TIME_PATTERN``, so its fields are
+    cut by position.
     """
-    name = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.rds$", "")
-    pat = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$"
-
-    def part(i: int):
-        return F.regexp_extract(name, pat, i)
-
-    micros = F.rpad(F.when(part(7) == "", F.lit("0")).otherwise(part(7)), 6, "0").cast("int")
-    secs = (part(6).cast("int") * F.lit(1_000_000) + micros).cast("decimal(16,6)") / F.lit(1_000_000)
-    local = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), part(4).cast("int"), part(5).cast("int"), secs)
-    utc = F.convert_timezone(F.lit(BOARD_ZONE), F.lit("UTC"), local)
-    back = F.convert_timezone(F.lit("UTC"), F.lit(BOARD_ZONE), utc)
-    out = paths.select("path", name.rlike(pat).alias("_ok"), local.alias("_local"), utc.alias("name_time"), back.alias("_back"))
-    return out.where(F.col("_ok") & (F.col("_back") == F.col("_local")) & (F.col("name_time") >= params.ts_lit(cutoff) if cutoff is not None else F.lit(True))).select(
-        "path", "name_time"
+    file_name = F.substring_index(F.col("path"), "/", -1)
+    name = F.when(file_name.endswith(".rds"), F.expr("substring(substring_index(path, '/', -1), 1, length(substring_index(path, '/', -1)) - 4)")).otherwise(file_name)
+    named = paths.select("path", name.alias("_name"))
+    n = F.col("_name")
+
+    def field(start: int, length: int):
+        return F.substring(n, start, length).cast("int")
+
+    fraction = F.substring(n, 21, 6)
+    micros = F.rpad(F.when(fraction == "", F.lit("0")).otherwise(fraction), 6, "0").cast("int")
+    secs = (field(18, 2) * F.lit(1_000_000) + micros).cast("decimal(16,6)") / F.lit(1_000_000)
+    local = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), secs)
+    parsed = named.where(n.rlike(NAME_TIME_PATTERN)).select("path", local.alias("_local"))
+    utc = F.convert_timezone(F.lit(BOARD_ZONE), F.lit("UTC"), F.col("_local"))
+    out = parsed.select("path", "_local", utc.alias("name_time")).withColumn(
+        "_back", F.convert_timezone(F.lit("UTC"), F.lit(BOARD_ZONE), F.col("name_time"))
     )
+    keep = F.col("_back") == F.col("_local")
+    if cutoff is not None:
+        keep = keep & (F.col("name_time") >= params.ts_lit(cutoff))
+    return out.where(keep).select("path", "name_time")
 
 
 CAPTURE_TIME_FROM_NAME_SQL = """
