@@ -6,7 +6,7 @@ from boardfeed.functions.lcs import lcs_similarity
 from boardfeed.plans import linking
 from boardfeed.plans.linking_sql import MATCH_FEED_GIVEN_BEST_SQL, RECOGNISE_LATEST_GIVEN_BEST_SQL
 from tests import brute
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import duck
 
 
 def _keys(base, table, where=""):
