@@ -49,6 +49,12 @@ def local_clock(ts: str | Column) -> Column:
     return F.format_string("%02d:%02d:%02d", F.hour(local), F.minute(local), seconds)
 
 
+def title_time(ts: str | Column) -> Column:
+    """A UTC timestamp as the report title shows it: local 'HH:mm dd MMM' (e.g. '14:05 02 Mar')."""
+    local = F.convert_timezone(F.lit("UTC"), F.lit(BOARD_ZONE), col(ts))
+    return F.date_format(local, "HH:mm dd MMM")
+
+
 def strip_season(c: str | Column) -> Column:
     """Remove only the first season match from a competition file name."""
     return F.regexp_replace(col(c), F.lit(f"(?s)^(.*?){SEASON_PATTERN}"), F.lit("$1"))

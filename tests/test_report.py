@@ -93,3 +93,16 @@ def test_surprise_top_equals_sorting_the_linked_feed(spark, sf001):
         exp |= {(day, i + 1, r.path, r.row_no, r.fname, r.like) for i, r in enumerate(rs[:3])}
     got = {(r.day, r.rank, r.path, r.row_no, r.fname, r.like) for r in report.surprise_top(spark, sf001, k=3).collect()}
     assert got == exp and len(got) > 0
+
+
+def test_title_time_is_local_clock_and_day(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from boardfeed.functions.columns import title_time
+
+    # 19:05 UTC on 2 March 2026 is 14:05 in Toronto (EST); 3:30 UTC on 9 March is 23:30 on the 8th (EDT)
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 19, 5, 0),), (dt.datetime(2026, 3, 9, 3, 30, 0),), (None,)], "t timestamp_ntz")
+    got = [r[0] for r in df.select(title_time(F.col("t"))).collect()]
+    assert got == ["14:05 02 Mar", "23:30 08 Mar", None]
