@@ -1,12 +1,15 @@
-"""Lineage cuts in the shared checkpoint folder.
+"""Intermediate results in a folder every executor can reach.
 
-The folder is the session's ``spark.checkpoint.dir`` (a path every executor
-can reach). A materialised frame survives the loss of the executors that
-computed it, unlike a cached or locally checkpointed one.
+The folder is the session's ``spark.checkpoint.dir``; where that is unset, a
+folder under ``spark.sql.warehouse.dir``, which the session shares already. A
+materialised frame survives the loss of the executors that computed it, unlike
+a cached or locally checkpointed one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,26 +21,27 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
-    Without a configured checkpoint folder the frame is returned as it is:
-    results are the same, only a lost executor means recomputing from the
-    sources instead of re-reading the written copy.
+    Smaller than a checkpoint, read by column, and its size is known to the
+    planner, which therefore broadcasts it only when it is small.
     """
-    if not has_checkpoint_root(df.sparkSession):
-        return df
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/written-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # Rows up to which a lookup side is broadcast after counting it.
