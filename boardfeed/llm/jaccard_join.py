@@ -65,8 +65,8 @@ def sampled_steps(words: Words, width: int, n: int) -> tuple[np.ndarray, np.ndar
 
 
 def _segments(table: pa.Table, group: str) -> tuple[pa.Table, np.ndarray]:
-    """The rows ordered by comparison block, and the end of each row's block."""
-    table = table.sort_by([(group, "ascending"), ("low", "ascending"), ("high", "ascending")]).combine_chunks()
+    """The rows ordered by comparison block and id, and the end of each row's block."""
+    table = table.sort_by([(c, "ascending") for c in (group, "low", "high", "id")]).combine_chunks()
     keys = np.stack([table[c].to_numpy() for c in (group, "low", "high")], 1)
     edges = np.flatnonzero(np.r_[(np.diff(keys, axis=0) != 0).any(1), True]) + 1
     return table, edges[np.searchsorted(edges, np.arange(len(keys)), "right")]
@@ -186,7 +186,8 @@ def near_documents(docs: DataFrame, limit: float = MIN_JACCARD, width: int = NGR
 
     groups = written(members)
     cells = packed(comparison_cells(groups, "cluster", "id", BLOCK), "cluster", 1 + groups.count() // BLOCK)
-    texts = usable.withColumnRenamed("doc_id", "id").join(cells, "id").join(classes.select("id", "copies"), "id")
+    # the plan for a large corpus at every size: texts and groups meet by id
+    texts = usable.withColumnRenamed("doc_id", "id").join(cells.hint("merge"), "id").join(classes.select("id", "copies"), "id")
     links = written(texts.groupBy("pack").applyInArrow(lambda t: exact_links(t, width, limit), "id long, links long, root long"))
     final = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
 
