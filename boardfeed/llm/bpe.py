@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,12 @@ from boardfeed.llm.tables import documents
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# The pre-tokenizer's pattern, limited to ASCII text in lower case.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-PRINTABLE_ASCII = re.compile(rb"[!-~]*")
+# Words of these characters need no normalizing but lower case, and the short
+# form of the pre-tokenizer's pattern splits them.
+LATIN_LETTERS = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+LATIN = re.compile(f"[!-~{LATIN_LETTERS}]*")
+LATIN_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN_LETTERS}]+|[0-9]|[^a-z0-9{LATIN_LETTERS}]+")
+TEXTS_AT_ONCE = 256
 
 
 class WordEncoder:
@@ -40,7 +44,7 @@ class WordEncoder:
     MOST_KEPT = 400_000
 
     def __init__(self, file: str) -> None:
-        from tokenizers import Tokenizer, models
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         whole = Tokenizer.from_file(file)
         self.normalize, self.split = whole.normalizer.normalize_str, whole.pre_tokenizer.pre_tokenize_str
@@ -53,6 +57,8 @@ class WordEncoder:
         # one encoder for fragments that end a word, one for those that don't
         self.ending = Tokenizer(models.BPE(vocabulary, merges, end_of_word_suffix=suffix))
         self.inner = Tokenizer(models.BPE(vocabulary, merges))
+        self.ending.pre_tokenizer = self.inner.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.latin_bytes = {ord(c): self.split(c)[0][0] for c in LATIN_LETTERS}
         bare = [t.removesuffix(suffix) for t in vocabulary]
         self.joined = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
         self.tokens = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
@@ -62,10 +68,12 @@ class WordEncoder:
 
     def _parts(self, word: bytes) -> list[str | int]:
         """Pre-tokens of a word in the vocabulary's byte alphabet, and ids of special tokens."""
-        if b"<|" not in word and PRINTABLE_ASCII.fullmatch(word):
-            return ASCII_PARTS.findall(word.decode().lower())
-        parts: list[str | int] = []
-        for piece in self.special_parts.split(word.decode("utf-8", "replace")):
+        text = word.decode("utf-8", "replace")
+        if "<|" not in text and LATIN.fullmatch(text):
+            parts = LATIN_PARTS.findall(text.lower())
+            return parts if text.isascii() else [p.translate(self.latin_bytes) for p in parts]
+        parts = []
+        for piece in self.special_parts.split(text):
             if piece in self.special:
                 parts.append(self.special[piece])
             elif piece:
@@ -74,11 +82,13 @@ class WordEncoder:
 
     def fragments(self, part: str) -> list[str]:
         """Cut a pre-token wherever no vocabulary token joins the two neighbours."""
+        if self.joined.issuperset(map(add, part, part[1:])):
+            return [part]
         cuts = [i for i in range(1, len(part)) if part[i - 1 : i + 1] not in self.joined]
         return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True)]
 
     def learn(self, words: set[bytes]) -> None:
-        """Encode words not met before, all their fragments in two batches."""
+        """Encode words not met before, all their fragments in two calls."""
         new = [w for w in words if w not in self.known]
         if not new:
             return
@@ -98,18 +108,18 @@ class WordEncoder:
                 ending[last] = None
             plans.append(plan)
         for table, encoder in ((inner, self.inner), (ending, self.ending)):
-            for fragment, coded in zip(list(table), encoder.encode_batch(list(table), add_special_tokens=False), strict=True):
-                table[fragment] = np.array(coded.ids, "<u4").tobytes()
+            fragments = list(table)
+            coded = encoder.encode(" ".join(fragments), add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            at = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(fragments) + 1))
+            table.update(zip(fragments, map(ids.__getitem__, map(slice, at[:-1].tolist(), at[1:].tolist())), strict=True))
         for word, plan in zip(new, plans, strict=True):
             self.known[word] = b"".join(p.to_bytes(4, "little") if isinstance(p, int) else p[0][p[1]] for p in plan)
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()  # at space and the control characters from tab to carriage return
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of some texts; bytes.split cuts at space and at tab to carriage return."""
+        self.learn(set().union(*(t.split() for t in texts)))
+        return [b"".join(map(self.known.__getitem__, t.split())) for t in texts]
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' texts, joined by spaces, as this vocabulary without a decoder gives them."""
@@ -138,7 +148,8 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: b
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
         for batch in batches:
-            ids = [encoder.encode(t.as_py() or b"") for t in batch.column(1).cast(pa.binary())]
+            texts = batch.column(1).cast(pa.binary()).fill_null(b"")
+            ids = [x for k in range(0, len(texts), TEXTS_AT_ONCE) for x in encoder.encode(texts[k : k + TEXTS_AT_ONCE].to_pylist())]
             columns = [
                 batch.column(0),
                 pa.array([len(x) // 4 for x in ids], pa.int64()),

@@ -49,7 +49,7 @@ def test_forgetting_known_words_changes_nothing(monkeypatch):
     small, texts = WordEncoder(file), [b"one two three", b"two four five six seven", b"one seven"]
     monkeypatch.undo()
     large = WordEncoder(file)
-    assert [small.encode(t) for t in texts] == [large.encode(t) for t in texts]
+    assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
 
 
 def test_empty_table(make_docs):
