@@ -271,10 +271,10 @@ def watermark_read(spark: SparkSession, base: str, offset=params.STRICT_ADVANCE)
 WATERMARK_READ_SQL = f"SELECT {MARK} AS last_get, {MARK} + INTERVAL 1 SECOND AS cutoff"
 
 
-def watermark_commit(spark: SparkSession, base: str) -> DataFrame:
+def watermark_commit(spark: SparkSession, base: str, marks: DataFrame | None = None) -> DataFrame:
     """Mark to save after a run: the newest processed capture, never moving back."""
     rows = tables.snap_rows(spark, base)
-    old = params.saved_mark(tables.marks(spark, base))
+    old = params.saved_mark(tables.marks(spark, base) if marks is None else marks)
     if old is None:
         newest = rows.agg(F.max("mtime").alias("new_mark"))
         return newest.select(F.lit(None).cast("timestamp_ntz").alias("old_mark"), "new_mark")

@@ -57,9 +57,14 @@ WHERE score <> ps OR (status = 'FT' AND pst <> 'FT')
 """
 
 
-def history_feed(spark: SparkSession, base: str, cutoff, look_back=params.LOOK_BACK) -> DataFrame:
-    """Changes within the look-back before ``cutoff``, with the whole history of games that have a new one."""
+def history_feed(spark: SparkSession, base: str, cutoff, look_back=params.LOOK_BACK, until=None) -> DataFrame:
+    """Changes within the look-back before ``cutoff``, with the whole history of games that have a new one.
+
+    Captures after ``until`` are left for a later run.
+    """
     rows = tables.snap_rows(spark, base).where(F.col("mtime") >= params.ts_lit(cutoff - look_back))
+    if until is not None:
+        rows = rows.where(F.col("mtime") <= params.ts_lit(until))
     enriched = reference.exclude_unwanted(rows, tables.league_list(spark, base)).drop("league_key")
     return changes.changes_with_history(enriched, params.ts_lit(cutoff))
 

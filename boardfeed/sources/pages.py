@@ -15,6 +15,7 @@ pass per page, no shuffle, pages stay on the executors that read them.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from typing import Iterator
 
@@ -32,6 +33,10 @@ PARSED_SCHEMA = (
 ROW_COLUMNS = ["path", "row_no", "mtime", "time"] + BOARD_CELLS
 
 
+# What is left of a tag when a page is cut inside it.
+UNFINISHED_TAG = re.compile(r"<([/!A-Za-z][^<>]*)?\Z")
+
+
 class _FirstTable(HTMLParser):
     """Collects the cell texts of the rows of the first table of a page."""
 
@@ -102,7 +107,7 @@ def board_rows(html: str | None) -> tuple[bool, list[dict]]:
     """(page has a table, kept board rows with 1-based ``row_no``)."""
     parser = _FirstTable()
     if html:
-        parser.feed(html)
+        parser.feed(UNFINISHED_TAG.sub("", html))
     parser.finish()
     kept = []
     for cells in parser.rows:

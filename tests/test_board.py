@@ -64,3 +64,10 @@ def test_reference_csv_keeps_blanks_and_reads_empty_as_null(spark, scratch_dir):
     back = sorted(reference.read_reference_list(spark, out).collect(), key=str)
     expected = [(" ESP D1 ", "no"), (None, "no"), (None, "no"), ("ENG PR", 'eng_premier|"x",y')]
     assert back == sorted(spark.createDataFrame(expected, "league string, info string").collect(), key=str)
+
+
+def test_texts_a_cast_would_take_are_no_scores(spark):
+    from boardfeed.functions.scores import score_parts
+
+    df = spark.createDataFrame([("1d - 0f",), ("NaN - 1",), ("2 - 10",), ("Infinity - 0",)], "score string")
+    assert [tuple(r) for r in df.select(*score_parts()).collect()] == [(None, None), (None, 1.0), (2.0, 10.0), (None, 0.0)]

@@ -87,7 +87,7 @@ def test_recognise_latest_given_brute_force_best(spark, sf001):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_blocked_match_is_exactly_scored_and_close_to_exact(spark, request, which):
+def test_blocked_match_equals_the_exact_one(spark, request, which):
     base = request.getfixturevalue(which)
     got = {r.key: r for r in linking.match_keys_blocked(spark, base).collect()}
     left = _keys(base, "snap_rows")
@@ -104,8 +104,7 @@ def test_blocked_match_is_exactly_scored_and_close_to_exact(spark, request, whic
         assert r.sim <= exp[k][1] + 1e-12
         if r.method == "exact":
             assert (r.bm, r.n_candidates) == (exp[k][0], len(set(look)))
-    agree = sum(got[k].bm == exp[k][0] for k in exp) / len(exp)
-    assert agree >= 0.9, agree
+    assert {k: got[k].bm for k in exp} == {k: exp[k][0] for k in exp}
 
 
 def test_blocked_match_falls_back_to_exact_without_shared_grams(spark):

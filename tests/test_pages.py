@@ -132,3 +132,11 @@ def test_merge_keeps_latest_arrival_then_larger_score(spark):
     )
     got = sorted(tuple(r) for r in jobs.merge_rows(existing, incoming).select("path", "row_no", "score").collect())
     assert got == [("p1", 1, "0 - 0"), ("p1", 2, "1 - 1"), ("p2", 1, "0 - 2"), ("p3", 1, None)]
+
+
+def test_page_cut_inside_a_tag_leaves_no_tag_in_the_cells():
+    from boardfeed.sources.pages import board_rows
+
+    page = "<table><tr><td>ESP D1</td><td>20:00</td><td>12'</td><td>Foo"  # made-up page
+    for end in ("", "<", "</", "</t", "</td", '<b class="x'):
+        assert board_rows(page + end)[1][0]["t1"] == "Foo", end

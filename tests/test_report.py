@@ -106,3 +106,34 @@ def test_title_time_is_local_clock_and_day(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 19, 5, 0),), (dt.datetime(2026, 3, 9, 3, 30, 0),), (None,)], "t timestamp_ntz")
     got = [r[0] for r in df.select(title_time(F.col("t"))).collect()]
     assert got == ["14:05 02 Mar", "23:30 08 Mar", None]
+
+
+def test_capture_landing_during_the_write_is_left_to_the_next_run(spark, sf001, scratch_dir, monkeypatch):
+    import datetime as dt
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from boardfeed.operators import report as report_ops
+
+    base, marks_out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "marks")
+    os.makedirs(os.path.join(base, "snap_rows.parquet"))
+    for name in ("forecasts", "league_list", "marks"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), base)
+    rows = spark.read.parquet(os.path.join(sf001, "snap_rows.parquet"))
+    newest = rows.agg(F.max("mtime")).first()[0]
+    middle = newest - dt.timedelta(minutes=30)
+    rows.where(F.col("mtime") <= F.lit(middle).cast("timestamp_ntz")).write.mode("append").parquet(os.path.join(base, "snap_rows.parquet"))
+    write = report_ops.write_report
+
+    def write_while_captures_land(*args, **kwargs):
+        rows.where(F.col("mtime") > F.lit(middle).cast("timestamp_ntz")).write.mode("append").parquet(os.path.join(base, "snap_rows.parquet"))
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(report_ops, "write_report", write_while_captures_land)
+    first = report.run_change_report(spark, base, os.path.join(scratch_dir, "one"), marks_out, run_id=1)
+    monkeypatch.undo()
+    second = report.run_change_report(spark, base, os.path.join(scratch_dir, "two"), marks_out, run_id=2)
+    assert first["new_mark"] <= middle and second["old_mark"] == first["new_mark"] and second["new_mark"] == newest
+    shown = spark.read.parquet(os.path.join(scratch_dir, "two", "report")).where("is_new").agg(F.min("mtime"), F.count("*")).first()
+    assert shown[1] > 0 and shown[0] > first["new_mark"]
