@@ -135,5 +135,5 @@ def test_capture_landing_during_the_write_is_left_to_the_next_run(spark, sf001,
     monkeypatch.undo()
     second = report.run_change_report(spark, base, os.path.join(scratch_dir, "two"), marks_out, run_id=2)
     assert first["new_mark"] <= middle and second["old_mark"] == first["new_mark"] and second["new_mark"] == newest
-    shown = spark.read.parquet(os.path.join(scratch_dir, "two", "report")).where("is_new").agg(F.min("mtime"), F.count("*")).first()
+    shown = spark.read.parquet(os.path.join(scratch_dir, "two", "report")).where("is_new = 'new'").agg(F.min("mtime"), F.count("*")).first()
     assert shown[1] > 0 and shown[0] > first["new_mark"]
