@@ -122,7 +122,7 @@ def test_capture_landing_during_the_write_is_left_to_the_next_run(spark, sf001,
         shutil.copy(os.path.join(sf001, f"{name}.parquet"), base)
     rows = spark.read.parquet(os.path.join(sf001, "snap_rows.parquet"))
     newest = rows.agg(F.max("mtime")).first()[0]
-    middle = newest - dt.timedelta(minutes=30)
+    middle = newest - dt.timedelta(hours=2)
     rows.where(F.col("mtime") <= F.lit(middle).cast("timestamp_ntz")).write.mode("append").parquet(os.path.join(base, "snap_rows.parquet"))
     write = report_ops.write_report
 
