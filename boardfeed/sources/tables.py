@@ -43,6 +43,7 @@ MARKS = _schema(("run_id", L), ("run_at", T), ("last_get", T))
 
 SCHEMAS: dict[str, StructType] = {
     "snap_rows": SNAP_ROWS,
+    "agent_rows": SNAP_ROWS,
     "snap_pages": SNAP_PAGES,
     "snap_files": SNAP_FILES,
     "forecasts": FORECASTS,
@@ -65,6 +66,11 @@ def snap_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "snap_rows")
 
 
+def agent_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Board rows of the helping agents, who watch the same games for some hours at a time."""
+    return read_table(spark, base, "agent_rows")
+
+
 def snap_pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "snap_pages")
 

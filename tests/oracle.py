@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["snap_rows", "snap_pages", "snap_files", "forecasts", "league_list", "old_list", "marks"]
+TABLES = ["snap_rows", "agent_rows", "snap_pages", "snap_files", "forecasts", "league_list", "old_list", "marks"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
