@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfeed.functions.columns import BOARD_ZONE
 from boardfeed.operators import params
-from boardfeed.operators.storage import materialize
+from boardfeed.operators.storage import broadcast_if_small, materialize
 from boardfeed.sources import pages, tables
 
 
@@ -42,40 +44,64 @@ def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     return page_outcomes(tables.snap_pages(spark, base))
 
 
-def ingest_pages(raw_pages: DataFrame, out: str) -> DataFrame:
-    """Parse pages not ingested before and append them to the parsed-rows table.
+INGESTED_SCHEMA = "path string, mtime timestamp_ntz, length bigint, n_rows int, outcome string, run string"
 
-    ``out`` holds ``rows/`` (board rows partitioned by capture day, all cells
-    text), ``quarantine/`` (pages without a table: path, mtime, reason) and
-    ``ingested/`` (one outcome row per page). Pages already in ``ingested/``
-    are skipped, so a rerun over the same input writes nothing new. Returns
-    the outcomes of this run.
-    """
-    spark = raw_pages.sparkSession
-    done_path = f"{out.rstrip('/')}/ingested"
-    todo = pages.latest_per_path(raw_pages.select("path", "mtime", "length", "html"))
+
+def _ingested(spark: SparkSession, out: str) -> DataFrame | None:
+    """Outcomes of all pages that finished runs have ingested; None before the first run."""
     try:
-        done = spark.read.parquet(done_path).select("path")
-        todo = todo.join(done, "path", "left_anti")
-    except Exception as exc:  # first run: nothing ingested yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out.rstrip('/')}/ingested")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    parsed = materialize(pages.parse_pages(todo))
-    rows = pages.page_rows(parsed).withColumn("day", F.to_date("mtime"))
-    rows.write.mode("append").partitionBy("day").parquet(f"{out.rstrip('/')}/rows")
-    quarantine = parsed.where(~F.col("has_table")).select("path", "mtime", F.lit("no_table").alias("reason"))
-    quarantine.write.mode("append").parquet(f"{out.rstrip('/')}/quarantine")
-    outcomes = pages.outcome(parsed)
-    outcomes.write.mode("append").parquet(done_path)
-    return outcomes
+        return None
+
+
+def ingested_table(spark: SparkSession, out: str, name: str = "rows") -> DataFrame:
+    """What finished runs of ``ingest_pages`` wrote to ``rows`` or ``quarantine``; leftovers of stopped runs don't count."""
+    finished = _ingested(spark, out).select("run").distinct()
+    return spark.read.parquet(f"{out.rstrip('/')}/{name}").join(finished, "run", "left_semi").drop("run")
+
+
+def ingest_pages(raw_pages: DataFrame, out: str) -> DataFrame:
+    """Parse pages not ingested before and add them to the parsed-rows table.
+
+    ``out`` holds ``rows/`` (board rows by run and capture day, all cells
+    text), ``quarantine/`` (pages without a table or without board rows: path,
+    mtime, reason) and ``ingested/`` (one outcome row per page). A run counts
+    once its outcomes are written, last of all: read the tables with
+    ``ingested_table``, which leaves out what a stopped run wrote. Pages already
+    ingested are skipped by path, so a rerun writes nothing new. Returns the
+    outcome of every page of ``raw_pages``, from this run or an earlier one.
+    """
+    spark, root, run = raw_pages.sparkSession, out.rstrip("/"), F.lit(f"run-{uuid.uuid4().hex}")
+    done, todo = _ingested(spark, out), raw_pages
+    if done is not None:
+        # the small listing tells what is new, so that known pages are neither parsed nor moved
+        fresh = raw_pages.select("path").distinct().join(done, "path", "left_anti")
+        todo = raw_pages.join(broadcast_if_small(fresh), "path", "left_semi")
+    parsed = materialize(pages.latest_per_path(pages.parse_pages(todo)))
+    if not parsed.isEmpty():
+        rows = pages.page_rows(parsed).withColumns({"day": F.to_date("mtime"), "run": run})
+        rows.write.mode("append").partitionBy("run", "day").parquet(f"{root}/rows")
+        outcomes = pages.outcome(parsed).withColumn("run", run)
+        quarantined(outcomes).withColumn("run", run).write.mode("append").partitionBy("run").parquet(f"{root}/quarantine")
+        outcomes.write.mode("append").parquet(f"{root}/ingested")
+        done = _ingested(spark, out)
+    if done is None:
+        return pages.outcome(parsed)
+    return done.drop("run").join(raw_pages.select("path").distinct(), "path", "left_semi")
+
+
+def quarantined(outcomes: DataFrame) -> DataFrame:
+    """path, mtime and reason ('no_table' or 'no_rows') of the pages that gave no board rows."""
+    reason = F.when(F.col("outcome") == "no_table", "no_table").otherwise("no_rows")
+    return outcomes.where(F.col("outcome") != "parsed").select("path", "mtime", reason.alias("reason"))
 
 
 def page_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Pages that cannot yield board rows: 'no_table' or 'no_rows'."""
-    out = page_outcomes(tables.snap_pages(spark, base)).where(F.col("outcome") != F.lit("parsed"))
-    return out.select(
-        "path", "mtime", F.when(F.col("outcome") == F.lit("no_table"), F.lit("no_table")).otherwise(F.lit("no_rows")).alias("reason")
-    )
+    return quarantined(page_outcomes(tables.snap_pages(spark, base)))
 
 
 def merge_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -166,10 +166,5 @@ def outcome(parsed: DataFrame) -> DataFrame:
 
 
 def latest_per_path(df: DataFrame) -> DataFrame:
-    """One row per path: the one with the latest mtime (repeated pages are copies).
-
-    The shuffle by path has an explicit partition count so that adaptive
-    execution does not fold the pages (few rows, much parsing) into one task.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "path").groupBy("path").agg(F.max_by(F.struct(*[c for c in df.columns]), F.col("mtime")).alias("_r")).select("_r.*")
+    """One row per path: the one with the latest mtime (repeated pages are copies)."""
+    return df.groupBy("path").agg(F.max_by(F.struct(*df.columns), F.col("mtime")).alias("_r")).select("_r.*")

@@ -78,14 +78,33 @@ def test_page_jobs_on_real_pages(spark, sf001):
 def test_ingest_rerun_writes_nothing_new(spark, odd, scratch_dir):
     out = os.path.join(scratch_dir, "parsed")
     raw = tables.snap_pages(spark, odd)
-    first = jobs.ingest_pages(raw, out)
-    n_rows = spark.read.parquet(os.path.join(out, "rows")).count()
-    assert first.count() == raw.select("path").distinct().count()
-    second = jobs.ingest_pages(raw, out)
-    assert second.count() == 0
-    assert spark.read.parquet(os.path.join(out, "rows")).count() == n_rows
-    q = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert q.count() == first.where("outcome = 'no_table'").count()
+    first = sorted(jobs.ingest_pages(raw, out).collect())
+    assert first == sorted(jobs.snapshot_ingest(spark, odd).collect())
+    files = {f for _, _, names in os.walk(out) for f in names}
+    assert sorted(jobs.ingest_pages(raw, out).collect()) == first
+    assert {f for _, _, names in os.walk(out) for f in names} == files
+    rows = jobs.ingested_table(spark, out)
+    assert rows.count() == rows.select("path", "row_no").distinct().count() == sum(r.n_rows for r in first)
+    assert sorted(jobs.ingested_table(spark, out, "quarantine").collect()) == sorted(jobs.page_quarantine(spark, odd).collect())
+
+
+def test_ingest_repeated_after_a_stop_counts_every_row_once(spark, odd, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "parsed")
+    raw = tables.snap_pages(spark, odd)
+    jobs.ingest_pages(raw.where(F.xxhash64("path") % 2 == 0), out)
+
+    def stop(outcomes):
+        raise RuntimeError("stopped after the rows were written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "quarantined", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.ingest_pages(raw, out)
+    outcomes = jobs.ingest_pages(raw, out)
+    assert sorted(outcomes.collect()) == sorted(jobs.snapshot_ingest(spark, odd).collect())
+    rows = jobs.ingested_table(spark, out)
+    assert spark.read.parquet(os.path.join(out, "rows")).count() > rows.count()
+    assert rows.count() == rows.select("path", "row_no").distinct().count() == outcomes.agg(F.sum("n_rows")).first()[0]
 
 
 def test_merge_is_idempotent(spark, odd):
