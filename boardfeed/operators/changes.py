@@ -9,8 +9,9 @@ hot game into one task. ``with_neighbours`` instead partitions by
 only a bucket's first and last rows can have a neighbour in another bucket,
 and those come from a small per-entity window over the buckets' edge rows
 (the last row of the previous non-empty bucket, the first row of the next).
-One shuffle of the full table, plus shuffles of at most two rows per entity
-and bucket.
+``changed_rows`` needs no join back to the table: each bucket keeps its
+changes and its edge rows, and a window over these few rows settles the edges.
+The table is read and shuffled once.
 
 Repeated copies of a capture row are equal in every column and sort next to
 each other, so a copy can never be a change against its twin: the previous-
@@ -49,6 +50,20 @@ def _entity_part(c: str, trim: bool) -> Column:
     return F.coalesce(F.concat(F.lit("v"), v), F.lit("n"))
 
 
+def _inside_buckets(
+    df: DataFrame, entity: list[str], cols: list[str], order: list[str], seconds: int, trim: bool
+) -> tuple[list[str], Column, DataFrame]:
+    """Entity key columns, the observed values as a struct, and the rows with their bucket ``_b``
+    and the values of the neighbours inside it, ``_p`` and ``_n``."""
+    ent = [f"_e{i}" for i in range(len(entity))]
+    tagged = df.select(
+        "*", *[_entity_part(c, trim).alias(e) for c, e in zip(entity, ent)], _bucket(order[0], seconds).alias("_b")
+    )
+    vals = F.struct(*[F.col(c).alias(c) for c in cols])
+    w = Window.partitionBy(*ent, "_b").orderBy(*order)
+    return ent, vals, tagged.select("*", F.lag(vals).over(w).alias("_p"), F.lead(vals).over(w).alias("_n"))
+
+
 def with_neighbours(
     df: DataFrame,
     entity: list[str],
@@ -71,16 +86,8 @@ def with_neighbours(
     through a small window per entity ordered by bucket, and the result
     joins back on (entity, bucket), a partitioning the rows already have.
     """
-    ent = [f"_e{i}" for i in range(len(entity))]
+    ent, vals, inner = _inside_buckets(df, entity, cols, order, bucket_seconds, trim_entity)
     keys = ent + ["_b"]
-    tagged = df.select(
-        "*", *[_entity_part(c, trim_entity).alias(e) for c, e in zip(entity, ent)],
-        _bucket(order[0], bucket_seconds).alias("_b"),
-    )
-    vals = F.struct(*[F.col(c).alias(c) for c in cols])
-    w = Window.partitionBy(*keys).orderBy(*order)
-    inner = tagged.select("*", F.lag(vals).over(w).alias("_p"), F.lead(vals).over(w).alias("_n"))
-
     edge_rows = inner.where(F.col("_p").isNull() | F.col("_n").isNull()).select(
         *keys,
         F.when(F.col("_n").isNull(), vals).alias("_last"),
@@ -120,6 +127,28 @@ def changed_around() -> Column:
     return changed_from_previous() | (F.col("score") != F.col("next_score"))
 
 
+def changed_rows(df: DataFrame, entity: list[str], around: bool = False, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Rows of ``df`` that are changes, with ``prev_`` and ``next_`` score and status.
+
+    ``around`` also keeps the row just before each change. Inside a bucket only
+    its changes, first row and last row are kept; ordered by bucket, a first
+    row then follows the last row of the bucket before it.
+    """
+    rule = changed_around() if around else changed_from_previous()
+    cols = ["score", "status"]
+    ent, vals, inner = _inside_buckets(df, entity, cols, ORDER, bucket_seconds, True)
+
+    def beside(prev: Column, following: Column) -> dict[str, Column]:
+        return {f"prev_{c}": prev[c] for c in cols} | {f"next_{c}": following[c] for c in cols}
+
+    first, last = F.col("_p").isNull(), F.col("_n").isNull()
+    few = inner.withColumns(beside(F.col("_p"), F.col("_n"))).where(rule | first | last)
+    place = F.when(first, 0).when(last, 2).otherwise(1)
+    w = Window.partitionBy(*ent).orderBy("_b", place)
+    settled = few.withColumns({"_p": F.coalesce("_p", F.lag(vals).over(w)), "_n": F.coalesce("_n", F.lead(vals).over(w))})
+    return settled.withColumns(beside(F.col("_p"), F.col("_n"))).where(rule).drop(*ent, "_b", "_p", "_n")
+
+
 def detect_changes(
     rows: DataFrame,
     entity: list[str] = GAME,
@@ -132,11 +161,10 @@ def detect_changes(
     adds ``prev_score``/``prev_status``; ``mode='both'`` also keeps the row
     just before each change (the rows on both sides of it).
     """
-    want_next = mode == "both"
-    out = with_neighbours(rows, entity, ["score", "status"], want_next=want_next, bucket_seconds=bucket_seconds)
-    if want_next:
-        return out.where(changed_around()).drop("prev_score", "prev_status", "next_score", "next_status").dropDuplicates()
-    return out.where(changed_from_previous()).drop("next_score", "next_status")
+    if mode == "both":
+        out = changed_rows(rows, entity, True, bucket_seconds)
+        return out.drop("prev_score", "prev_status", "next_score", "next_status").dropDuplicates()
+    return changed_rows(rows, entity, False, bucket_seconds).drop("next_score", "next_status")
 
 
 def flag_new(cutoff: Column) -> Column:
@@ -154,8 +182,8 @@ def changes_with_history(
     league listed with two patterns forms two separate, complete histories.
     """
     ent = entity + ["info"]
-    feed = with_neighbours(rows_enriched, ent, ["score", "status"], bucket_seconds=bucket_seconds)
-    feed = feed.where(changed_from_previous()).withColumn("is_new", flag_new(cutoff))
+    feed = changed_rows(rows_enriched, ent, False, bucket_seconds).drop("next_score", "next_status")
+    feed = feed.withColumn("is_new", flag_new(cutoff))
     # Games with a new change: a distinct set (combined before the shuffle),
     # then a semi-join; no window has to hold a whole game's history.
     keyed = feed.select("*", *[_entity_part(c, True).alias(f"_g{i}") for i, c in enumerate(entity)])

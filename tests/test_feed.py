@@ -67,11 +67,11 @@ def test_neighbours_cross_bucket_edges_exactly(spark, sf001):
     assert fine.exceptAll(coarse).count() == 0 and coarse.exceptAll(fine).count() == 0
 
 
-def test_change_window_is_one_shuffle_of_the_table(spark, sf001):
-    from boardfeed.sources import tables
-
-    plan = changes.detect_changes(tables.snap_rows(spark, sf001))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan
+@pytest.mark.parametrize("job", [feed.change_detect_lag, feed.change_detect_both, feed.change_detect_by_fixture])
+def test_change_feed_reads_the_table_once(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize("want_next", [False, True])
