@@ -1,12 +1,15 @@
 """Remove blocks of lines that a document shares, in order, with an earlier one.
 
 Documents that overlap are found by line hashes. Each document is paired with
-the first holder of every line it shares, so a line in n documents gives n
-pairs, not n squared, and no line is too common to count. Each pair is aligned by a patience diff: lines that occur once on
-both sides are the anchors, the longest run of anchors in the same order on
-both sides is kept, and the gaps between anchors are aligned the same way. The
-aligned blocks are deleted from the later document. Only line hashes are
-shuffled for this; the texts move once, to be cut.
+the first holder of every line it shares, of every two shared lines in a row, of
+every three adjacent lines, and of all its shared lines together. Single lines
+alone would not do: their first holders may have them in another order or
+without the lines around them. A line in n documents still gives n pairs, not n
+squared, and no line is too common to count. Each pair is aligned by a patience
+diff: lines that occur once on both sides are the anchors, the longest run of
+anchors in the same order on both sides is kept, and the gaps between anchors
+are aligned the same way. The aligned blocks are deleted from the later
+document. Only line hashes are shuffled for this; the texts move once, to be cut.
 """
 
 from __future__ import annotations
@@ -17,11 +20,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from boardfeed.llm.tables import documents
+from boardfeed.operators.storage import written
 
 MIN_BLOCK_WORDS = 3
 
@@ -97,6 +101,25 @@ def aligned_blocks(later: list[tuple[int, int, int]], earlier: list[tuple[int, i
     return found + (block if words >= min_words else [])
 
 
+def _run_hashes(lines: Column) -> Column:
+    """Hashes of the runs of ``lines`` (at, hash, words) that an earlier document may hold as a whole.
+
+    These are any two neighbours, with or without other lines between them,
+    any three adjacent lines, and all lines. A block has at least
+    ``MIN_BLOCK_WORDS`` words, so each of its lines is in a run of three that
+    is long enough.
+    """
+
+    def runs(line: Column, i: Column) -> Column:
+        second, third = F.get(lines, i + 1), F.get(lines, i + 2)
+        two = F.xxhash64(line["hash"], second["hash"], second["at"] == line["at"] + 1)
+        three = F.xxhash64(line["hash"], second["hash"], third["hash"])
+        return F.array(F.when(second.isNotNull(), two), F.when(third["at"] == line["at"] + 2, three))
+
+    whole = F.xxhash64(F.transform(lines, lambda line: line["hash"]))
+    return F.array_distinct(F.array_compact(F.concat(F.flatten(F.transform(lines, runs)), F.array(whole))))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """doc_id and removed (line numbers from 0) of documents with lines to delete."""
     line = F.trim("line")
@@ -107,8 +130,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFra
     )
     holders = lines.groupBy("hash").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
     shared = lines.join(holders.select("hash", "holder"), "hash")
-    pairs = shared.where("doc_id > holder").select("doc_id", "holder").distinct()
-    sequences = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "hash", "words"))).alias("lines"))
+    sequences = written(shared.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("at", "hash", "words"))).alias("lines"),
+        F.collect_set(F.when(F.col("holder") < F.col("doc_id"), F.col("holder"))).alias("holders"),
+    ))
+    runs = sequences.select("doc_id", F.explode(_run_hashes(F.col("lines"))).alias("run"))
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    by_run = runs.join(first, "run").where("doc_id > holder").select("doc_id", "holder")
+    pairs = sequences.select("doc_id", F.explode("holders").alias("holder")).union(by_run).distinct()
+    sequences = sequences.drop("holders")
     both = pairs.join(sequences.withColumnRenamed("lines", "later"), "doc_id").join(
         sequences.select(F.col("doc_id").alias("holder"), F.col("lines").alias("earlier")), "holder"
     )
@@ -142,7 +172,8 @@ def dedup_lines(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
 
     Keeps every row and column and adds n_removed_lines. The earlier document
     is the one with the smaller doc_id. A block of fewer than ``min_words``
-    words stays. Null and empty texts and rows without doc_id stay as they
+    words stays; with a ``min_words`` above 3, a block of short lines may also
+    stay if its parts were first in different documents. Null and empty texts and rows without doc_id stay as they
     are; rows that share a doc_id count as one document and lose the same lines.
     """
     removed = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "cut_doc_id").withColumnRenamed("removed", "cut_lines")

@@ -29,6 +29,17 @@ def test_common_line_in_many_documents(make_docs):
     assert got[0].startswith(A) and all(got[i] == f"own line number {i} of text" for i in range(1, 300))
 
 
+def test_blocks_whose_lines_stood_elsewhere_before(make_docs):
+    turned, short = f"{C}\n{B}\n{A}", "red\ngreen apple\nblue"
+    got = texts(dedup_lines(make_docs([(1, f"{A}\n{B}\n{C}"), (2, turned), (3, turned)])))
+    assert got[3] == ""
+    got = texts(dedup_lines(make_docs([(1, "red"), (2, "green apple"), (3, "blue"), (4, short), (5, short), (6, f"own\n{short}\n\nend")])))
+    assert got[4] == short and got[5] == "" and got[6] == "own\n\nend"
+    # one-word lines, and blocks apart from each other in another order before
+    got = texts(dedup_lines(make_docs([(1, "b\nc"), (2, "a\nb"), (3, "a\nb\nc"), (4, "a\nb\nc"), (5, f"{A}\n{B}"), (6, f"{B}\nx y z\n{A}"), (7, f"{B}\nu v w\n{A}")])))
+    assert got[4] == "" and got[7] == "u v w"
+
+
 def test_every_first_occurrence_stays(spark, sf001):
     docs = documents(spark, sf001)
     before, after = texts(docs), texts(dedup_lines(docs))
