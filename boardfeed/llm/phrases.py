@@ -37,13 +37,15 @@ IS_BREAK = np.zeros(256, bool)
 IS_BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IS_PHRASE_WORD = IS_WORD & ~IS_BREAK
 
-SLICE = 4 << 20
-BUCKET_BYTES = 6 << 20
+SLICE = 2 << 20
+BUCKET_BYTES = 3 << 20
 # Bytes that stripes take for each byte of text, before compression.
 STRIPE_BYTES = 3
-# Prefixes with at least this share of a sample of documents have their stripe cut into parts.
-HEAVY_SHARE = 0.002
+# The sample that shows which stripes outgrow a bucket: at least so many documents, and this share of them.
 SAMPLE_DOCUMENTS = 2_000
+SAMPLE_SHARE = 0.001
+# Smaller shares of the corpus are never cut, which bounds the list of heavy prefixes.
+LEAST_SHARE = 1e-6
 
 
 def lowered(words: Words) -> Words:
@@ -69,15 +71,36 @@ def prefix_codes(hashes: np.ndarray, start: np.ndarray, length: np.ndarray, most
     return codes
 
 
-def local_stripes(words: Words, n_buckets: int, heavy: np.ndarray, most: int) -> Iterator[tuple[int, bytes, bytes]]:
+class Heavy:
+    """Prefixes whose stripes are cut into parts, as sorted codes with their numbers of parts."""
+
+    def __init__(self, codes: np.ndarray, parts: np.ndarray) -> None:
+        order = np.argsort(codes)
+        self.codes, self.parts = codes[order], parts[order]
+
+    def parts_of(self, codes: np.ndarray) -> np.ndarray:
+        """The number of parts of each prefix, 0 where its stripe stays whole."""
+        if not len(self.codes):
+            return np.zeros(len(codes), np.uint64)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.parts[at], np.uint64(0))
+
+    def keys(self, codes: list[np.ndarray]) -> np.ndarray:
+        """What decides each entry's bucket: its first word, and further words where a stripe is cut."""
+        key, cut = codes[0], np.ones(len(codes[0]), bool)
+        for shorter, longer in zip(codes, codes[1:], strict=False):
+            parts = self.parts_of(shorter)
+            cut &= parts > 0
+            key = np.where(cut, mix(shorter + longer % np.maximum(parts, np.uint64(1))), key)
+        return key
+
+
+def local_stripes(words: Words, n_buckets: int, heavy: Heavy, most: int) -> Iterator[tuple[int, bytes, bytes]]:
     """The distinct entries of a slice with their counts, packed by bucket."""
     length = run_lengths(words, most)
     codes = prefix_codes(words.hashes(), np.arange(len(length)), length, most)
     _, kept, counts = np.unique(codes[-1] + length.astype(np.uint64), return_index=True, return_counts=True)
-    # an entry goes by the first of its prefixes that isn't heavy
-    key = codes[0][kept]
-    for shorter, longer in zip(codes, codes[1:], strict=False):
-        key = np.where((key == shorter[kept]) & np.isin(key, heavy), longer[kept], key)
+    key = heavy.keys([c[kept] for c in codes])
     bucket = (key % np.uint64(n_buckets)).astype(np.int64)
     order = np.lexsort((codes[-1][kept], *(c[kept] for c in codes[-2::-1]), bucket))
     kept, counts, bucket = kept[order], counts[order], bucket[order]
@@ -91,7 +114,7 @@ def local_stripes(words: Words, n_buckets: int, heavy: np.ndarray, most: int) ->
         yield int(bucket[a]), text[borders[a] : borders[b]], counts[a:b].astype("<u4").tobytes()
 
 
-def merged_stripes(table: pa.Table, heavy: np.ndarray, most: int, min_count: int) -> pa.Table:
+def merged_stripes(table: pa.Table, heavy: Heavy, most: int, min_count: int) -> pa.Table:
     """Counts of all prefixes in one bucket of a language, the empty one included.
 
     Counts below ``min_count`` are left out unless other buckets may hold more.
@@ -107,7 +130,7 @@ def merged_stripes(table: pa.Table, heavy: np.ndarray, most: int, min_count: int
         long_enough = np.flatnonzero(length >= k)
         distinct, at, back = np.unique(code[long_enough], return_index=True, return_inverse=True)
         total = np.bincount(back, counts[long_enough], len(distinct)).astype(np.int64)
-        told = np.flatnonzero((total >= min_count) | np.isin(distinct, heavy))
+        told = np.flatnonzero((total >= min_count) | (heavy.parts_of(distinct) > 0))
         entry = long_enough[at[told]]
         begin, end = words.start[first[entry]], words.end[first[entry] + k - 1]
         phrases += [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
@@ -125,9 +148,9 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
         yield table["lang"][a].as_py(), table["text"].slice(a, b - a)
 
 
-def heavy_prefixes(docs: DataFrame, most: int) -> np.ndarray:
-    """Codes of the prefixes that make up much of a sample of documents, at most a few thousand."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+def heavy_prefixes(docs: DataFrame, n_buckets: int, most: int) -> Heavy:
+    """Prefixes that, judged by a sample of documents, make up more than half a bucket."""
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_DOCUMENTS / max(1, docs.count())))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,12 +159,13 @@ def heavy_prefixes(docs: DataFrame, most: int) -> np.ndarray:
                 codes = prefix_codes(words.hashes(), np.arange(len(length)), length, most)
                 for k, code in enumerate(codes[:-1], 1):
                     distinct, n = np.unique(code[length >= k], return_counts=True)
-                    often = n > 1 if k > 1 else n > 0
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct[often].view(np.int64)), pa.array(n[often]), pa.array([k == 1] * int(often.sum()), pa.bool_())], ["code", "n", "single"])
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n), pa.array(np.full(len(n), k))], ["code", "n", "words"])
 
-    found = written(docs.sample(share, seed=3).select("text").mapInArrow(counted, "code long, n long, single boolean").groupBy("code", "single").agg(F.sum("n").alias("n")))
-    total = found.where("single").agg(F.sum("n")).first()[0] or 0
-    return np.array([r.code for r in found.where(F.col("n") > HEAVY_SHARE * total).select("code").collect()], np.int64).view(np.uint64)
+    found = written(docs.sample(share, seed=3).select("text").mapInArrow(counted, "code long, n long, words long").groupBy("code", "words").agg(F.sum("n").alias("n")))
+    total = found.where("words = 1").agg(F.sum("n")).first()[0] or 1
+    part = total * max(LEAST_SHARE, 0.5 / n_buckets)
+    rows = found.where(F.col("n") > part).groupBy("code").agg(F.sum("n").alias("n")).collect()
+    return Heavy(np.array([r.code for r in rows], np.int64).view(np.uint64), np.array([1 + r.n // part for r in rows], np.uint64))
 
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -152,7 +176,8 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets, heavy = 1 + STRIPE_BYTES * total // BUCKET_BYTES, heavy_prefixes(docs, max_words)
+    n_buckets = 1 + STRIPE_BYTES * total // BUCKET_BYTES
+    heavy = heavy_prefixes(docs, n_buckets, max_words)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

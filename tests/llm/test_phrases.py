@@ -55,7 +55,6 @@ def test_made_texts(make_docs, monkeypatch):
     assert rows_of(collocations(df)) == want
     monkeypatch.setattr(phrases, "SLICE", 3_000)  # many slices and buckets, common prefixes spread
     monkeypatch.setattr(phrases, "BUCKET_BYTES", 2_000)
-    monkeypatch.setattr(phrases, "HEAVY_SHARE", 0.02)
     assert rows_of(collocations(df)) == want
 
 
