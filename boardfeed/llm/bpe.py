@@ -1,12 +1,11 @@
 """Byte-pair encoding and decoding of whole texts with a given vocabulary.
 
 Two neighbouring bytes that occur together inside no vocabulary token can never
-be merged, so every such pair marks a certain cut. White space is such a cut
-for this kind of vocabulary (its pre-tokenizer drops it), and more cuts fall
-inside words. The fragments between cuts are encoded independently and their
-ids joined, which gives the ids of encoding the text as a whole. Fragments
-recur, so each task keeps the ids of words it has met; texts never leave the
-task that reads them.
+be merged, so every such pair marks a certain cut. Word ends are such cuts for
+this kind of vocabulary, whose tokens know whether they end a word, and more
+cuts fall inside words. The fragments between cuts are encoded independently and
+their ids joined, which gives the ids of encoding the text as a whole. Texts
+never leave the task that reads them, and nothing is kept from text to text.
 
 Null and empty texts have no tokens.
 """
@@ -19,7 +18,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,105 +31,94 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # Words of these characters need no normalizing but lower case, and the short
 # form of the pre-tokenizer's pattern splits them.
 LATIN_LETTERS = "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
-LATIN = re.compile(f"[!-~{LATIN_LETTERS}]*")
-LATIN_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN_LETTERS}]+|[0-9]|[^a-z0-9{LATIN_LETTERS}]+")
+LATIN = re.compile(f"[\t-\r !-~{LATIN_LETTERS}]*")
+LATIN_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN_LETTERS}]+|[0-9]|[^\\sa-z0-9{LATIN_LETTERS}]+")
 TEXTS_AT_ONCE = 256
+# Stands after each word's last byte; no word holds it.
+WORD_END = b" "
+CUT = 0x0A
 
 
-class WordEncoder:
-    """Encodes white-space-free words of UTF-8 text into little-endian 32-bit ids."""
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a vocabulary: printable ones for themselves, others from U+0100 on."""
+    hidden = [b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD]
+    return {chr(0x100 + hidden.index(b)) if b in hidden else chr(b): b for b in range(256)}
+
 
-    MOST_KEPT = 400_000
+def token_bytes(spec: dict) -> dict[bytes, int]:
+    """The ordinary tokens of a vocabulary file as bytes, those that end a word with its mark, and their ids."""
+    alphabet, special = byte_alphabet(), {t["content"] for t in spec["added_tokens"]}
+    suffix = spec["model"]["end_of_word_suffix"] or ""
+    ends = {t: bool(suffix) and t.endswith(suffix) for t in spec["model"]["vocab"] if t not in special}
+    return {bytes(map(alphabet.__getitem__, t.removesuffix(suffix) if end else t)) + WORD_END * end: spec["model"]["vocab"][t] for t, end in ends.items()}
+
+
+class WordEncoder:
+    """Encodes UTF-8 texts into little-endian 32-bit ids, and ids into text."""
 
     def __init__(self, file: str) -> None:
-        from tokenizers import Tokenizer, models, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         whole = Tokenizer.from_file(file)
         self.normalize, self.split = whole.normalizer.normalize_str, whole.pre_tokenizer.pre_tokenize_str
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
-        vocabulary, merges = spec["model"]["vocab"], [tuple(m) for m in spec["model"]["merges"]]
-        suffix = spec["model"]["end_of_word_suffix"]
+        tokens, self.alphabet = token_bytes(spec), byte_alphabet()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        # one encoder for fragments that end a word, one for those that don't
-        self.ending = Tokenizer(models.BPE(vocabulary, merges, end_of_word_suffix=suffix))
-        self.inner = Tokenizer(models.BPE(vocabulary, merges))
-        self.ending.pre_tokenizer = self.inner.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.latin_bytes = {ord(c): self.split(c)[0][0] for c in LATIN_LETTERS}
-        bare = [t.removesuffix(suffix) for t in vocabulary]
-        self.joined = {t[i : i + 2] for t in bare for i in range(len(t) - 1)}
-        self.tokens = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
-        for text, i in [*vocabulary.items(), *self.special.items()]:
-            self.tokens[i] = text.encode()
-        self.known: dict[bytes, bytes] = {}
-
-    def _parts(self, word: bytes) -> list[str | int]:
-        """Pre-tokens of a word in the vocabulary's byte alphabet, and ids of special tokens."""
-        text = word.decode("utf-8", "replace")
-        if "<|" not in text and LATIN.fullmatch(text):
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\n]+", mergeable_ranks=tokens, special_tokens={})
+        # pairs of bytes that no token joins, but for those inside a character
+        self.cuts = np.ones((256, 256), bool)
+        for t in tokens:
+            self.cuts[list(t[:-1]), list(t[1:])] = False
+        self.cuts[:, 0x80:0xC0] = False
+        shown = dict.fromkeys(range(1 + max([*tokens.values(), *self.special.values()])), "")
+        shown |= {i: t for t, i in [*spec["model"]["vocab"].items(), *self.special.items()]}
+        self.shown = pa.array([shown[i] + " " for i in range(len(shown))], pa.large_string())
+
+    def words(self, text: str) -> bytes:
+        """The pre-tokens of a text, each with the mark of a word's end."""
+        if LATIN.fullmatch(text):
             parts = LATIN_PARTS.findall(text.lower())
-            return parts if text.isascii() else [p.translate(self.latin_bytes) for p in parts]
-        parts = []
-        for piece in self.special_parts.split(text):
+            return " ".join([*parts, ""]).encode()
+        marked = []
+        for word in re.split("[\t-\r ]+", text):
+            if LATIN.fullmatch(word):
+                marked += [p.encode() for p in LATIN_PARTS.findall(word.lower())]
+            else:
+                marked += [bytes(map(self.alphabet.__getitem__, p)) for p, _ in self.split(self.normalize(word))]
+        return WORD_END.join([*marked, b""])
+
+    def fragments(self, marked: bytes) -> bytes:
+        """Marked words with a line break at every certain cut."""
+        data = np.frombuffer(marked, np.uint8)
+        after = np.concatenate([[0], np.cumsum(self.cuts[data[:-1], data[1:]])])
+        out = np.full(len(data) + after[-1], CUT, np.uint8)
+        out[np.arange(len(data)) + after] = data
+        return out.tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        ids = []
+        for piece in self.special_parts.split(text) if "<|" in text else [text]:
             if piece in self.special:
-                parts.append(self.special[piece])
-            elif piece:
-                parts += [p for p, _ in self.split(self.normalize(piece))]
-        return parts
-
-    def fragments(self, part: str) -> list[str]:
-        """Cut a pre-token wherever no vocabulary token joins the two neighbours."""
-        if self.joined.issuperset(map(add, part, part[1:])):
-            return [part]
-        cuts = [i for i in range(1, len(part)) if part[i - 1 : i + 1] not in self.joined]
-        return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)], strict=True)]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words not met before, all their fragments in two calls."""
-        new = [w for w in words if w not in self.known]
-        if not new:
-            return
-        if len(self.known) + len(new) > self.MOST_KEPT:
-            self.known.clear()
-            new = list(words)
-        plans, inner, ending = [], {}, {}
-        for word in new:
-            plan: list[tuple[dict, str] | int] = []
-            for part in self._parts(word):
-                if isinstance(part, int):
-                    plan.append(part)
-                    continue
-                *head, last = self.fragments(part)
-                plan += [(inner, f) for f in head] + [(ending, last)]
-                inner |= dict.fromkeys(head)
-                ending[last] = None
-            plans.append(plan)
-        for table, encoder in ((inner, self.inner), (ending, self.ending)):
-            fragments = list(table)
-            coded = encoder.encode(" ".join(fragments), add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            at = 4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(fragments) + 1))
-            table.update(zip(fragments, map(ids.__getitem__, map(slice, at[:-1].tolist(), at[1:].tolist())), strict=True))
-        for word, plan in zip(new, plans, strict=True):
-            self.known[word] = b"".join(p.to_bytes(4, "little") if isinstance(p, int) else p[0][p[1]] for p in plan)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of some texts; bytes.split cuts at space and at tab to carriage return."""
-        self.learn(set().union(*(t.split() for t in texts)))
-        return [b"".join(map(self.known.__getitem__, t.split())) for t in texts]
-
-    def decode(self, ids: bytes) -> bytes:
+                ids.append(np.array([self.special[piece]], "<u4"))
+            elif marked := self.words(piece):
+                ids.append(self.merge.encode_to_numpy(self.fragments(marked).decode()).astype("<u4", copy=False))
+        return np.concatenate([np.zeros(0, "<u4"), *ids])
+
+    def decode(self, ids: np.ndarray) -> memoryview:
         """The tokens' texts, joined by spaces, as this vocabulary without a decoder gives them."""
-        return b" ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        text = self.shown.take(pa.array(ids))
+        start, end = np.frombuffer(text.buffers()[1], np.int64)[[0, len(ids)]]
+        return memoryview(text.buffers()[2] or b"")[start : max(start, end - 1)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(file: str) -> WordEncoder:
     return WordEncoder(file)
 
 
-
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: bool = True) -> DataFrame:
     """Encode and decode ``docs(doc_id, text)``, one row per input row.
 
@@ -147,18 +134,17 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, with_ids: b
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name))
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).fill_null(b"")
-            ids = [x for k in range(0, len(texts), TEXTS_AT_ONCE) for x in encoder.encode(texts[k : k + TEXTS_AT_ONCE].to_pylist())]
+        for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             columns = [
                 batch.column(0),
-                pa.array([len(x) // 4 for x in ids], pa.int64()),
+                pa.array([len(x) for x in ids], pa.int64()),
                 pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
                 pa.array([hashlib.sha256(encoder.decode(x)).hexdigest() for x in ids], pa.string()),
             ]
             names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                columns.append(pa.array([np.frombuffer(x, "<i4") for x in ids], pa.list_(pa.int32())))
+                columns.append(pa.array([x.view("<i4") for x in ids], pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 

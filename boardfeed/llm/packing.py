@@ -26,6 +26,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from boardfeed.llm.bpe import token_bytes
 from boardfeed.llm.tables import documents
 from boardfeed.operators.storage import written
 
@@ -49,19 +50,10 @@ class ByteEncoder:
 
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
-        # the vocabulary writes each byte as one character
-        alphabet = dict(zip(map(self._shown, range(256)), range(256), strict=True))
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=token_bytes(spec), special_tokens=special)
         self.plain = Tokenizer.from_file(file)
 
-    @staticmethod
-    def _shown(byte: int) -> str:
-        """Printable bytes stand for themselves, the others follow from U+0100 on."""
-        hidden = [b for b in range(256) if b <= 0x20 or 0x7F <= b <= 0xA0 or b == 0xAD]
-        return chr(0x100 + hidden.index(byte)) if byte in hidden else chr(byte)
-
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)

@@ -36,20 +36,13 @@ def test_corpus_texts_encode_as_the_tokenizer_does(spark, odd):
         assert tuple(got[r.doc_id]) == want
 
 
-def test_no_token_spans_a_cut():
+def test_fragments_encode_independently():
     encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
-    assert encoder.fragments("hello") == ["hello"]
-    pieces = encoder.fragments("qxjzqk")
-    assert len(pieces) > 1 and "".join(pieces) == "qxjzqk"
-
-
-def test_forgetting_known_words_changes_nothing(monkeypatch):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
-    monkeypatch.setattr(WordEncoder, "MOST_KEPT", 3)
-    small, texts = WordEncoder(file), [b"one two three", b"two four five six seven", b"one seven"]
-    monkeypatch.undo()
-    large = WordEncoder(file)
-    assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
+    assert encoder.fragments(encoder.words("Hello world")) == b"hello \nworld "
+    pieces = encoder.fragments(encoder.words("qxjzqk")).split(b"\n")
+    assert len(pieces) > 1 and b"".join(pieces) == b"qxjzqk "
+    apart = [i for p in pieces for i in encoder.merge.encode_ordinary(p.decode())]
+    assert apart == Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)).encode("qxjzqk").ids
 
 
 def test_empty_table(make_docs):
