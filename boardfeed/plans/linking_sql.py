@@ -98,3 +98,17 @@ SELECT section, path, row_no, mtime, league, info, time, status, t1, score, t2,
   pred_t2, ko, w2, w1, w0, CASE WHEN section = 'matched' THEN {SURPRISE_SQL} END AS like
 FROM ({link_given_best(history_sql)})
 """
+
+
+def report_document_given_best(history_sql: str) -> str:
+    """All sections of the report and the ongoing games, numbered in reading order."""
+    changes = f"SELECT * FROM ({link_given_best(history_sql)})"
+    order = f"info NULLS LAST, {t('league')} NULLS LAST, {t('t1')} NULLS LAST, mtime, row_no, path, fname NULLS LAST, ko NULLS LAST"
+    columns = "path, row_no, mtime, info, league, t1, t2, status, score"
+    return f"""
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY {order}) AS position, {columns}, fname, ko FROM ({changes})
+UNION ALL
+SELECT 'ongoing', row_number() OVER (ORDER BY path, row_no, info), {columns}, NULL, NULL
+FROM (SELECT s.*, r.info FROM (SELECT DISTINCT * FROM snap_rows WHERE mtime = {NOW}) s
+      JOIN {REF_PAIRS} r ON {t('s.league')} = r.league WHERE r.info <> 'no' AND s.status <> 'FT')
+"""

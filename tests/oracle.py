@@ -16,7 +16,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = os.path.join(base, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con
 
 

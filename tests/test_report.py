@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from boardfeed.plans import feed, linking_sql, report
-from tests.oracle import _norm, rows_of_spark
+from boardfeed.plans import board, feed, linking_sql, report
+from tests.oracle import _norm, rows_of_spark, rows_of_sql
 from tests.test_linking import CANDS, _register_best
 
 CASES = [
@@ -13,6 +13,7 @@ CASES = [
     (report.change_report_overlap, linking_sql.CHANGE_REPORT_OVERLAP_GIVEN_BEST_SQL),
     (report.change_report_first, linking_sql.CHANGE_REPORT_FIRST_GIVEN_BEST_SQL),
     (report.change_report, linking_sql.change_report_given_best(feed.CHANGE_HISTORY_NEW_SQL)),
+    (report.report_document, linking_sql.report_document_given_best(feed.CHANGE_HISTORY_NEW_SQL)),
 ]
 
 
@@ -137,3 +138,63 @@ def test_capture_landing_during_the_write_is_left_to_the_next_run(spark, sf001,
     assert first["new_mark"] <= middle and second["old_mark"] == first["new_mark"] and second["new_mark"] == newest
     shown = spark.read.parquet(os.path.join(scratch_dir, "two", "report")).where("is_new = 'new'").agg(F.min("mtime"), F.count("*")).first()
     assert shown[1] > 0 and shown[0] > first["new_mark"]
+
+
+def _tables_without(spark, base, scratch_dir, **replaced):
+    """A copy of the report's tables with some of them replaced."""
+    copy = os.path.join(scratch_dir, "tables")
+    os.makedirs(copy)
+    for name in ("snap_rows", "forecasts", "league_list", "marks"):
+        source, target = os.path.join(base, f"{name}.parquet"), os.path.join(copy, f"{name}.parquet")
+        rows = spark.read.parquet(source)
+        replaced.get(name, lambda df: df)(rows).coalesce(1).write.parquet(target)
+    return copy
+
+
+@pytest.mark.parametrize("version", list(report.VERSIONS))
+def test_first_run_reports_from_the_start_and_the_next_only_what_is_new(spark, sf001, scratch_dir, version):
+    base = _tables_without(spark, sf001, scratch_dir, marks=lambda df: df.limit(0))
+    marks_out = os.path.join(scratch_dir, "marks")
+    first = report.run_change_report(spark, base, os.path.join(scratch_dir, "one"), marks_out, run_id=1, version=version)
+    shown = spark.read.parquet(os.path.join(scratch_dir, "one", "report"))
+    assert first["old_mark"] is None and shown.count() == sum(first["rows"].values()) > 100
+    assert {r.section: r["count"] for r in shown.groupBy("section").count().collect()} == {s: n for s, n in first["rows"].items() if n}
+    second = report.run_change_report(spark, base, os.path.join(scratch_dir, "two"), marks_out, run_id=2, version=version)
+    assert second["old_mark"] == second["new_mark"] == first["new_mark"]
+    if version in ("document", "changes"):
+        assert sum(n for s, n in second["rows"].items() if s != "ongoing") == 0
+
+
+def test_run_without_forecasts(spark, sf001, scratch_dir):
+    base = _tables_without(spark, sf001, scratch_dir, forecasts=lambda df: df.limit(0), marks=lambda df: df.limit(0))
+    rows = report.run_change_report(spark, base, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "marks"), version="document")["rows"]
+    assert rows["ongoing"] == len(rows_of_sql(base, board.ONGOING_GAMES_SQL))
+    assert rows["no_predictions"] > 0 and rows["matched"] == rows["league_only"] == rows["unknown_league"] == 0
+
+
+def test_report_is_computed_once(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from boardfeed.operators.report import write_report
+
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def section(i):
+        runs.add(1)
+        return "matched"
+
+    counts = write_report(spark.range(50).withColumn("section", section("id")), os.path.join(scratch_dir, "r"))
+    assert counts == {"matched": 50, "league_only": 0, "unknown_league": 0} and runs.value == 50
+
+
+def test_positions_count_across_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from boardfeed.operators.report import with_positions
+
+    df = spark.range(5000).select(F.when(F.col("id") % 10 == 0, "b").otherwise("a").alias("g"), F.when(F.col("id") % 7 > 0, F.col("id") % 1000).alias("x"), "id")
+    rows = with_positions(df, "g", [F.col("x").asc_nulls_last(), F.col("id").asc_nulls_last()]).collect()
+    for g in "ab":
+        own = sorted((r for r in rows if r.g == g), key=lambda r: (r.x is None, r.x or 0, r.id))
+        assert [r.position for r in own] == list(range(1, len(own) + 1))
