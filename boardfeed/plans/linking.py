@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardfeed.functions.columns import game_key
+from boardfeed.functions.columns import game_key, regex_found, strip, strip_season
 from boardfeed.operators import changes, matching, params, reference, snapshots
+from boardfeed.operators.storage import materialize
 from boardfeed.sources import tables
 
 
@@ -66,3 +67,29 @@ MATCH_FEED_COLS = [
 def match_feed(spark: SparkSession, base: str, now=None) -> DataFrame:
     """Change feed linked to forecasts: best key, all its forecasts, competition check."""
     return linked_feed(spark, base, now).select(*MATCH_FEED_COLS)
+
+
+def team_crosswalk(spark: SparkSession, base: str) -> DataFrame:
+    """How forecasts spell the board's teams, learned from linked games.
+
+    Every game of a league with a competition pattern is linked to the most
+    similar forecast key. Where the forecast's competition fits the league, the
+    game votes for the spelling of both its teams. One row per league, team and
+    forecast_name with n_games, its votes; ``preferred`` marks each team's
+    spelling with most votes, ties to the smallest. Joining on it links known
+    teams without comparing texts.
+    """
+    rows = reference.keep_wanted(tables.snap_rows(spark, base), tables.league_list(spark, base))
+    named = rows.select(F.col("league_key").alias("league"), strip("t1").alias("t1"), strip("t2").alias("t2"), "info").dropna().distinct()
+    games = materialize(named.withColumn("key", game_key()))
+    forecasts = tables.forecasts(spark, base).select(strip("t1").alias("name1"), strip("t2").alias("name2"), strip_season("fname").alias("competition"))
+    forecasts = forecasts.withColumn("bm", game_key("name1", "name2")).distinct()
+    best = matching.best_match_keys(games.select("key"), forecasts.select(F.col("bm").alias("key"))).select("key", "bm")
+    linked = games.join(best, "key").join(forecasts, "bm")
+    # each pattern is held against each competition once, not once a game
+    fitting = linked.select("info", "competition").distinct().where(regex_found("competition", "info"))
+    spelled = F.array(*[F.struct(F.col(t).alias("team"), F.col(n).alias("forecast_name")) for t, n in (("t1", "name1"), ("t2", "name2"))])
+    votes = linked.join(fitting, ["info", "competition"], "left_semi").select("league", "t1", "t2", F.inline(spelled)).distinct()
+    counted = votes.groupBy("league", "team", "forecast_name").agg(F.count("*").alias("n_games"))
+    order = Window.partitionBy("league", "team").orderBy(F.desc("n_games"), "forecast_name")
+    return counted.withColumn("preferred", F.row_number().over(order) == 1)

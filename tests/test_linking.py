@@ -122,3 +122,38 @@ def test_blocked_match_falls_back_to_exact_without_shared_grams(spark):
     assert (got["Xq - Zw"].bm, got["Xq - Zw"].method) == (exp[0], "exact")
     assert got[None].bm is None
     assert left.where(F.col("key").isNotNull()).count() == 2
+
+
+def _trim(text):
+    return None if text is None else text.strip(" \t\n\r\f\v")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_team_crosswalk_equals_counting_every_game(spark, request, which):
+    import re
+    from collections import defaultdict
+
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    infos = defaultdict(set)
+    for league, info in con.sql("SELECT league, info FROM league_list").fetchall():
+        if _trim(info) not in ("no", None):
+            infos[_trim(league)].add(_trim(info))
+    games = {tuple(map(_trim, g)) for g in con.sql("SELECT DISTINCT league, t1, t2 FROM snap_rows").fetchall()}
+    games = [g for g in games if None not in g and g[0] in infos]
+    spelled = defaultdict(set)
+    for fname, t1, t2 in con.sql("SELECT DISTINCT fname, t1, t2 FROM forecasts").fetchall():
+        spelled[f"{_trim(t1)} - {_trim(t2)}"].add((re.sub("_20[0-9].(-20..)?", "", fname, count=1), _trim(t1), _trim(t2)))
+    best = brute.best({f"{a} - {b}" for _, a, b in games}, list(spelled))
+    votes = defaultdict(set)
+    for league, t1, t2 in games:
+        for competition, name1, name2 in spelled[best[f"{t1} - {t2}"][0]]:
+            if any(re.search(i, competition) for i in infos[league]):
+                votes[league, t1, name1].add((league, t1, t2))
+                votes[league, t2, name2].add((league, t1, t2))
+    top = {}
+    for (league, team, name), seen in sorted(votes.items(), key=lambda v: (-len(v[1]), v[0][2])):
+        top.setdefault((league, team), name)
+    want = {(*k, len(seen), top[k[:2]] == k[2]) for k, seen in votes.items()}
+    got = [tuple(r) for r in linking.team_crosswalk(spark, base).select("league", "team", "forecast_name", "n_games", "preferred").collect()]
+    assert len(got) == len(want) > 0 and set(got) == want

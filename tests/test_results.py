@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from boardfeed.functions.columns import strip_season
 from boardfeed.functions.named import register_functions, text_similarity
 from boardfeed.functions.scores import surprise
-from boardfeed.plans import audits, results
+from boardfeed.plans import audits, goals, results
 from tests import brute
 from tests.oracle import assert_same_rows, duck
 
 JOBS = [
     (results.game_results, results.GAME_RESULTS_SQL),
+    (goals.goal_log, goals.GOAL_LOG_SQL),
     (audits.agent_disagreement, audits.AGENT_DISAGREEMENT_SQL),
     (audits.unreported_changes, audits.UNREPORTED_CHANGES_SQL),
 ]
