@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardfeed.functions.columns import BOARD_ZONE
-from boardfeed.operators import params
+from boardfeed.operators import daytable, params
 from boardfeed.operators.storage import broadcast_if_small, materialize
 from boardfeed.sources import pages, tables
 
@@ -117,13 +117,23 @@ def merge_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return both.groupBy("path", "row_no").agg(win.alias("_r")).select("_r.*")
 
 
+def _rows_of_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Board rows of the raw pages, which arrive at their capture time."""
+    return pages.page_rows(pages.parse_pages(tables.snap_pages(spark, base))).withColumn("loaded_at", F.col("mtime"))
+
+
 def snapshot_rows_merge(spark: SparkSession, base: str) -> DataFrame:
     """Parsed-rows table merged with the rows of raw pages (page rows arrive at their mtime)."""
-    from_pages = pages.page_rows(pages.parse_pages(tables.snap_pages(spark, base))).withColumn("loaded_at", F.col("mtime"))
-    merged = merge_rows(tables.snap_rows(spark, base), from_pages)
+    merged = merge_rows(tables.snap_rows(spark, base), _rows_of_pages(spark, base))
     return merged.select(*[f.name for f in tables.SNAP_ROWS.fields])
 
 
+def update_stored_rows(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Merge parsed rows and the rows of raw pages into the day table under ``root``; returns the changed days."""
+    incoming = tables.snap_rows(spark, base).unionByName(_rows_of_pages(spark, base), allowMissingColumns=True)
+    return daytable.merge_days(spark, root, incoming, merge_rows)
+
+
 def with_ordinal(df: DataFrame, order: list[str], parts: int | None = None) -> DataFrame:
     """Add a 1-based ``ordinal`` by ``order`` without funnelling rows through one task.
 
