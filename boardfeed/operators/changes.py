@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardfeed.functions.columns import game_key, strip
+from boardfeed.operators.storage import written
 
 ORDER = ["mtime", "row_no", "path"]
 GAME = ["league", "t1"]
@@ -183,7 +184,7 @@ def changes_with_history(
     """
     ent = entity + ["info"]
     feed = changed_rows(rows_enriched, ent, False, bucket_seconds).drop("next_score", "next_status")
-    feed = feed.withColumn("is_new", flag_new(cutoff))
+    feed = written(feed.withColumn("is_new", flag_new(cutoff)))
     # Games with a new change: a distinct set (combined before the shuffle),
     # then a semi-join; no window has to hold a whole game's history.
     keyed = feed.select("*", *[_entity_part(c, True).alias(f"_g{i}") for i, c in enumerate(entity)])
@@ -201,7 +202,8 @@ def collapse_runs(feed: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> Data
     above in raw text, so comparing within ``(league, t1)`` groups is the
     same as comparing along the whole report; equality is null-safe.
     """
-    with_prev = with_neighbours(feed.drop("prev_score", "prev_status"), GAME, ["t1", "t2"], bucket_seconds=bucket_seconds)
+    feed = written(feed.drop("prev_score", "prev_status"))
+    with_prev = with_neighbours(feed, GAME, ["t1", "t2"], bucket_seconds=bucket_seconds)
     return with_prev.select(
         "path", "row_no", "league",
         F.when(F.col("t1").eqNullSafe(F.col("prev_t1")), F.lit(None).cast("string")).otherwise(F.col("t1")).alias("t1_shown"),

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_GLOB = "board_*.html"
+# Pages that one batch of a stream takes.
+MAX_FILES = 1000
 # Columns of Spark's binaryFile source (declared, as file streams require).
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _EPOCH = "1970-01-01 00:00:00"
@@ -52,8 +54,11 @@ def read_page_files(spark: SparkSession, root: str, since: dt.datetime | None =
     return _pages(reader.load(root)).where(F.col("mtime") >= F.lit(since).cast("timestamp_ntz"))
 
 
-def stream_page_files(spark: SparkSession, root: str, glob: str = PAGE_GLOB, max_files: int | None = None) -> DataFrame:
-    """Pages landing under ``root`` as a stream (each file once, tracked by the query's checkpoint)."""
+def stream_page_files(spark: SparkSession, root: str, glob: str = PAGE_GLOB, max_files: int | None = MAX_FILES) -> DataFrame:
+    """Pages landing under ``root`` as a stream (each file once, tracked by the query's checkpoint).
+
+    A batch takes at most ``max_files`` pages, so that a backlog doesn't arrive at once.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)

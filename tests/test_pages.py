@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from boardfeed.functions.named import register_functions
 from boardfeed.plans import pages as jobs
 from boardfeed.sources import pages, tables
 from tests.oracle import assert_same_rows
@@ -159,3 +160,13 @@ def test_page_cut_inside_a_tag_leaves_no_tag_in_the_cells():
     page = "<table><tr><td>ESP D1</td><td>20:00</td><td>12'</td><td>Foo"  # made-up page
     for end in ("", "<", "</", "</t", "</td", '<b class="x'):
         assert board_rows(page + end)[1][0]["t1"] == "Foo", end
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_page_table_in_sql_gives_the_extracted_rows(spark, request, which):
+    base = request.getfixturevalue(which)
+    register_functions(spark)
+    tables.snap_pages(spark, base).createOrReplaceTempView("raw_pages")
+    columns = ["path", "row_no", "mtime", *tables.BOARD_CELLS]
+    got = spark.sql("SELECT DISTINCT path, mtime, t.* FROM raw_pages, LATERAL page_table(html) t").select(*columns)
+    assert sorted(got.collect(), key=str) == sorted(jobs.page_rows_extract(spark, base).select(*columns).collect(), key=str)
