@@ -101,21 +101,27 @@ def _windows(files: DataFrame) -> DataFrame:
 
     Lines without words don't count. ``unit`` tells windows of a path apart.
     """
-    lines = F.col("lines")
+    lines, widest = F.col("lines"), max(WIDTHS) + 1
 
     def around(i: Column) -> Column:
-        found = [F.struct(i.alias("at"), F.get(lines, i).alias("line"))]
+        """The windows that hold line ``i``, as numbers for their first line and width."""
+        found = [i * widest + 1]
         for width in WIDTHS[1:]:
             for before in range(width):
                 part = F.slice(lines, F.greatest(i - before, F.lit(0)) + 1, F.lit(width))
                 wrapped = (i >= before) & (i - before + width <= F.size(lines)) & F.forall(part, lambda x: F.length(x) <= WRAPPED)
-                found.append(F.when(wrapped, F.struct((i - before).alias("at"), F.array_join(part, " ").alias("line"))))
+                found.append(F.when(wrapped, (i - before) * widest + width))
         return F.array_compact(F.array(*found))
 
+    def window(number: Column) -> Column:
+        at = F.floor(number / widest).cast("int")
+        return F.struct(at.alias("at"), F.array_join(F.slice(lines, at + 1, number % widest), " ").alias("line"))
+
     worded = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]"))
     rows = files.where(_telling(F.col("text"))).select("path", worded.alias("lines"))
     telling = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: _telling(F.get(lines, i)))
-    windows = rows.select("path", F.explode(F.array_distinct(F.flatten(F.transform(telling, around)))).alias("window"))
+    numbers = F.array_distinct(F.flatten(F.transform(telling, around)))
+    windows = rows.select("path", F.explode(F.transform(numbers, window)).alias("window"))
     return windows.select("path", "window.at", F.xxhash64("window.line").alias("unit"), "window.line")
 
 
