@@ -23,6 +23,8 @@ from boardfeed.llm.textbytes import Words, slices
 RATED_ROWS = 6_000
 BUCKETS = 4_096
 STEPS = 300
+# Features are dense rows, so short texts are limited by their number.
+TEXTS_AT_ONCE = 256
 MIN_CHANCE = 0.5
 
 
@@ -90,7 +92,7 @@ def fit(docs: DataFrame, ratings: DataFrame, rows: int = RATED_ROWS) -> GradeMod
     """Train on at most ``rows`` of ``ratings(doc_id, grade)``; any ordered numbers serve as grades."""
     sample = ratings.where("grade is not null").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(rows)
     table = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toArrow().sort_by("doc_id")
-    features = [text_features(w) for w in slices(table["text"])]
+    features = [text_features(w) for w in slices(table["text"], texts=TEXTS_AT_ONCE)]
     return train(np.concatenate([np.zeros((0, BUCKETS + 1), np.float32), *features]), table["grade"].to_numpy())
 
 
@@ -106,7 +108,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, at_least: float, min_cha
         passed = int(np.searchsorted(model.grades, at_least))
         for batch in batches:
             expected, chance = [np.zeros(0)], [np.zeros(0)]
-            for words in slices(batch["text"]):
+            for words in slices(batch["text"], texts=TEXTS_AT_ONCE):
                 above = model.above(text_features(words)) * (np.diff(words.first) > 0)[:, None]
                 tail = np.concatenate([np.ones((len(above), 1)), above, np.zeros((len(above), 1))], 1)
                 expected.append((-np.diff(tail, axis=1)) @ model.grades)

@@ -96,8 +96,8 @@ class Words:
         return np.repeat(np.arange(len(self)), np.diff(self.first))
 
 
-def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of a text column, slice by slice; a null text counts as empty."""
+def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES, texts: int = 1 << 30) -> Iterator[Words]:
+    """The words of a text column, in slices of at most so many bytes and texts; a null text counts as empty."""
     row = 0
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         chunk = chunk.fill_null("").cast(pa.large_string())
@@ -109,7 +109,7 @@ def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Itera
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
         a = 0
         while a < n:
-            b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, "right")) - 1)
+            b = min(a + texts, max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, "right")) - 1))
             yield Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], row + a)
             a = b
         row += n

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,16 @@ def test_grades_of_odd_texts(spark, sf001):
     got = {r.doc_id: r for r in quality_grades.grade_documents(docs, model, 1).collect()}
     assert got[1].expected_grade == got[2].expected_grade == 0 and not got[1].selected and len(got) == 4
     assert quality_grades.grade_documents(docs.limit(0), model, 1).collect() == []
+
+
+def test_many_short_texts_are_graded_in_bounded_slices():
+    import pyarrow as pa
+
+    from boardfeed.llm.quality_grades import TEXTS_AT_ONCE, text_features
+    from boardfeed.llm.textbytes import slices
+
+    texts = pa.array([f"text {i % 977}" for i in range(2_000)])
+    parts = [text_features(w) for w in slices(texts, texts=TEXTS_AT_ONCE)]
+    assert max(map(len, parts)) == TEXTS_AT_ONCE and sum(map(len, parts)) == len(texts)
+    (whole,) = (text_features(w) for w in slices(texts))
+    assert (np.concatenate(parts) == whole).all()
