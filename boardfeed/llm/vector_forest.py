@@ -5,7 +5,8 @@ at the median of their projection on a random direction; vectors near a split
 go to both sides, so that close pairs stay together. Trees, leaves and the
 overlap are fitted on a bounded sample, all vectors are routed. Only vectors of
 a common leaf are compared, exactly; a leaf that stays large, such as a crowd of
-near copies, is compared in blocks. Links are counted and joined to groups
+near copies, is compared in blocks. Trees are added until nearly all links of the
+sample share a leaf, however deep the trees are. Links are counted and joined to groups
 without ever listing all pairs.
 """
 
@@ -26,6 +27,8 @@ from boardfeed.operators.storage import written
 
 MIN_COSINE = 0.9
 TREES = 6
+MOST_TREES = 48
+RECALL = 0.985
 LEAF = 400
 OVERLAP = 0.4
 SAMPLE = 16_384
@@ -46,41 +49,61 @@ class Forest:
     """
 
     LEAST = 32
+    PROBES = 512
 
-    def __init__(self, sample: np.ndarray, depth: int, trees: int, min_cosine: float, overlap: float) -> None:
+    def __init__(self, sample: np.ndarray, depth: int, trees: int, min_cosine: float, overlap: float, recall: float = RECALL) -> None:
+        """Fit ``trees`` trees, and more until ``recall`` of the sample's links share a leaf.
+
+        Deep trees cut a crowd of near copies many times, so its links need more
+        trees than those of lone pairs. Each tree adds to the links found, up to
+        ``MOST_TREES``.
+        """
         rng = np.random.default_rng(11)
         dims = sample.shape[1]
-        self.directions = rng.standard_normal((trees, depth, dims))
-        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
         # half the width of the band that goes both ways, against the usual gap of a pair at the limit
         self.margin = overlap * math.sqrt((2 - 2 * min_cosine) / dims)
-        self.splits = []
-        for tree in self.directions:
-            node, splits = np.zeros(len(sample), np.int64), []
-            for level, direction in enumerate(tree):
-                at = sample @ direction
-                fitted = min(level, max(0, int(math.log2(max(1, len(sample)) / self.LEAST))))
-                own = node >> (level - fitted)
-                order = np.lexsort((at, own))
-                first, last = np.searchsorted(own[order], [np.arange(1 << fitted), np.arange(1, (1 << fitted) + 1)])
-                middle = np.minimum((first + last) // 2, len(sample) - 1)
-                splits.append(np.where(last > first, at[order][middle], 0.0))
-                node = 2 * node + (at > splits[-1][own])
-            self.splits.append(splits)
+        self.trees: list[tuple[np.ndarray, list[np.ndarray]]] = []
+        one, other = np.nonzero(np.triu(sample[: self.PROBES] @ sample.T >= min_cosine, 1))
+        some = rng.permutation(len(one))[: 16 * self.PROBES] if len(one) else one
+        apart = np.stack([one[some], other[some]])
+        allowed = (1 - recall) * apart.shape[1]
+        rng = np.random.default_rng(11)
+        while len(self.trees) < trees or (apart.shape[1] > allowed and len(self.trees) < MOST_TREES):
+            directions = rng.standard_normal((depth, dims))
+            directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+            self.trees.append((directions, self._medians(sample, directions)))
+            met, _ = self._routes(self.trees[-1], sample[apart[0]], sample[apart[1]])
+            apart = np.delete(apart, met, axis=1)
+
+    def _medians(self, sample: np.ndarray, directions: np.ndarray) -> list[np.ndarray]:
+        node, splits = np.zeros(len(sample), np.int64), []
+        for level, direction in enumerate(directions):
+            at = sample @ direction
+            fitted = min(level, max(0, int(math.log2(max(1, len(sample)) / self.LEAST))))
+            own = node >> (level - fitted)
+            order = np.lexsort((at, own))
+            first, last = np.searchsorted(own[order], [np.arange(1 << fitted), np.arange(1, (1 << fitted) + 1)])
+            middle = np.minimum((first + last) // 2, len(sample) - 1)
+            splits.append(np.where(last > first, at[order][middle], 0.0))
+            node = 2 * node + (at > splits[-1][own])
+        return splits
+
+    def _routes(self, tree: tuple[np.ndarray, list[np.ndarray]], *sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and leaf for every leaf of a tree that the row's vectors of all ``sides`` reach."""
+        row, node = np.arange(len(sides[0])), np.zeros(len(sides[0]), np.int64)
+        for level, (direction, split) in enumerate(zip(*tree, strict=True)):
+            limit = split[node >> (level - int(math.log2(len(split))))]
+            away = np.stack([(vectors @ direction)[row] - limit for vectors in sides])
+            left, right = (away <= self.margin).all(0), (away > -self.margin).all(0)
+            row = np.concatenate([row[left], row[right]])
+            node = np.concatenate([2 * node[left], 2 * node[right] + 1])
+        return row, node
 
     def leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The leaves of all trees that each vector belongs to, in order."""
-        rows, cells = [], []
-        for t, (tree, splits) in enumerate(zip(self.directions, self.splits, strict=True)):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for level, (direction, split) in enumerate(zip(tree, splits, strict=True)):
-                away = (vectors @ direction)[row] - split[node >> (level - int(math.log2(len(split))))]
-                left, right = away <= self.margin, away > -self.margin
-                row = np.concatenate([row[left], row[right]])
-                node = np.concatenate([2 * node[left], 2 * node[right] + 1])
-            rows.append(row)
-            cells.append(node + (t << 48))
-        rows, cells = np.concatenate(rows), np.concatenate(cells)
+        routes = [self._routes(tree, vectors) for tree in self.trees]
+        rows = np.concatenate([row for row, _ in routes])
+        cells = np.concatenate([node + (t << 48) for t, (_, node) in enumerate(routes)])
         order = np.lexsort((cells, rows))
         return np.split(cells[order], np.searchsorted(rows[order], np.arange(1, len(vectors))))
 

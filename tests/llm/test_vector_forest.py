@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from boardfeed.llm import vector_forest
 from boardfeed.llm.tables import corpus_table
@@ -59,3 +60,29 @@ def test_corpus_vectors(spark, odd):
     df = corpus_table(spark, odd, "embeddings")
     rows = [(r.vec_id, r.embedding) for r in df.collect()]
     assert found(near_vectors(df)) == plain_groups(rows)
+
+
+@pytest.mark.parametrize("depth", [7, 12, 15])
+def test_deep_trees_keep_the_links_of_a_crowd(depth):
+    rng = np.random.default_rng(depth)
+    dims, n = 64, 24_000
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    # made-up vectors: a third are near copies of one another (typical cosine 0.92), the others stand alone
+    centre = unit(rng.standard_normal((1, dims)))
+    crowd = unit(centre + rng.standard_normal((n // 3, dims)) * 0.295 / np.sqrt(dims))
+    alone = unit(rng.standard_normal((n - n // 3, dims)))
+    sample, rest = np.split(rng.permutation(np.concatenate([crowd, alone])), [vector_forest.SAMPLE])
+    forest = vector_forest.Forest(sample, depth, vector_forest.TREES, vector_forest.MIN_COSINE, vector_forest.OVERLAP)
+
+    def share(one, other):
+        linked = (one * other).sum(1) >= vector_forest.MIN_COSINE
+        leaves = zip(forest.leaves(one[linked]), forest.leaves(other[linked]), strict=True)
+        return np.mean([len(np.intersect1d(a, b)) > 0 for a, b in leaves])
+
+    new = rest[(rest @ centre[0]) > 0.5]  # vectors of the crowd that the forest wasn't fitted on
+    assert share(new[:-1], new[1:]) >= 0.98
+    lone = alone[:2_000]
+    assert share(lone, unit(lone + rng.standard_normal(lone.shape) * 0.4 / np.sqrt(dims))) >= 0.98
