@@ -6,11 +6,15 @@ run of windows travels as one packed string to the bucket of its minimiser,
 where all windows of equal words meet: sorting them shows the first document of
 each. Documents are handled in groups of bounded size. A string that many
 documents of a group share is sent once, and the answer, which of its windows
-have an earlier holder elsewhere, comes back to the group once.
+have an earlier holder elsewhere, comes back to the group once. Words that would
+draw too many windows to one bucket are no minimisers: their windows go by the
+next word in rank, or by their own hash if they hold no other word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,11 @@ WINDOW = 13
 GROUP_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20
 LAST_ID = 2**63 - 1
+# One document in so many tells which words are too common; the choice only decides where windows meet.
+SAMPLED = 64
+# Most words that can be too common at once, which bounds what is sent to every task.
+MOST_COMMON = 1_000_000
+NONE_COMMON = np.zeros(0, np.uint64)
 
 
 class Runs:
@@ -32,25 +41,32 @@ class Runs:
     ``first[r]:first[r + 1]`` and the words ``start[r]:end[r]``.
     """
 
-    def __init__(self, words: Words) -> None:
+    def __init__(self, words: Words, common: np.ndarray = NONE_COMMON) -> None:
         hashes, text = words.hashes(), words.texts_of_words()
         n = max(0, len(hashes) - WINDOW + 1)
         length = np.minimum(words.end - words.start, 255).astype(np.uint64)
         rank = (np.uint64(255) - length << np.uint64(56)) | (hashes >> np.uint64(8))
+        if len(common):
+            rank[np.isin(hashes, common)] |= np.uint64(255 << 56)
         best, at = rank[:n].copy(), np.arange(n)
         for k in range(1, WINDOW):
             other = rank[k : k + n]
             lower = other < best
             best[lower], at[lower] = other[lower], np.flatnonzero(lower) + k
+        by_itself = best >> np.uint64(56) == 255  # all its words are too common
+        at[by_itself] = len(hashes) + np.flatnonzero(by_itself)
         self.window = np.flatnonzero(text[:n] == text[WINDOW - 1 :][:n])
         at, self.text = at[self.window], text[self.window]
         new = np.ones(len(at), bool)
         new[1:] = (at[1:] != at[:-1]) | (self.text[1:] != self.text[:-1])
         self.first = np.concatenate([np.flatnonzero(new), [len(at)]])
         self.start, self.end = self.window[self.first[:-1]], self.window[self.first[1:] - 1] + WINDOW
-        self.minimiser = hashes[at[self.first[:-1]]]
         self.hash = Spans(hashes).hash(self.start, self.end)
         self.window_hash = rolling(hashes, WINDOW)[self.window]
+        at = at[self.first[:-1]]
+        self.minimiser = self.window_hash[self.first[:-1]]
+        self.by_word = at < len(hashes)
+        self.minimiser[self.by_word] = hashes[at[self.by_word]]
 
 
 def _group(table: pa.Table) -> tuple[np.ndarray, Words]:
@@ -60,10 +76,39 @@ def _group(table: pa.Table) -> tuple[np.ndarray, Words]:
     return table["id"].to_numpy(), words
 
 
-def packed_runs(table: pa.Table, n_buckets: int) -> pa.Table:
+def common_words(docs: DataFrame, total: int) -> np.ndarray:
+    """Hashes of the words that would draw more than a bucket's share of ``total`` bytes of text.
+
+    Repeats the count without the words found, as their windows go elsewhere.
+    """
+    some = docs.where(F.pmod(F.xxhash64(F.lit(2), "doc_id", F.octet_length("text")), F.lit(SAMPLED)) == 0).select("text")
+    most, common = max(BUCKET_BYTES, 3 * total // MOST_COMMON), NONE_COMMON
+    while True:
+        found = some.mapInArrow(_drawn(common), "word long, size long").groupBy("word").agg(F.sum("size").alias("size"))
+        new = found.where(F.col("size") * SAMPLED > most).select("word").toArrow()["word"].to_numpy().view(np.uint64)
+        if not len(new):
+            return common
+        common = np.concatenate([common, new])
+
+
+def _drawn(common: np.ndarray):
+    """Bytes of the runs that each minimiser draws, but for windows that go by their own hash."""
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in slices(batch["text"].cast(pa.large_string())):
+                runs = Runs(words, common)
+                word, place = np.unique(runs.minimiser[runs.by_word], return_inverse=True)
+                size = (words.end[runs.end - 1] - words.start[runs.start])[runs.by_word]
+                yield pa.record_batch({"word": word.view(np.int64), "size": np.bincount(place, size, len(word)).astype(np.int64)})
+
+    return drawn
+
+
+def packed_runs(table: pa.Table, n_buckets: int, common: np.ndarray = NONE_COMMON) -> pa.Table:
     """The distinct runs of one group of documents, packed by bucket, with the first document of each."""
     ids, words = _group(table)
-    runs = Runs(words)
+    runs = Runs(words, common)
     _, kept = np.unique(runs.hash, return_index=True)  # the first of equal runs has the smallest id
     bucket = (runs.minimiser[kept] % np.uint64(n_buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -118,12 +163,12 @@ def earlier_elsewhere(table: pa.Table) -> pa.Table:
     })
 
 
-def without_passages(table: pa.Table, answers: pa.Table) -> pa.Table:
+def without_passages(table: pa.Table, answers: pa.Table, common: np.ndarray = NONE_COMMON) -> pa.Table:
     """The documents of one group without the words of repeated windows."""
     if not table.num_rows:
         return pa.table({"id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
     ids, words = _group(table)
-    runs = Runs(words)
+    runs = Runs(words, common)
     repeated = np.zeros(len(runs.window), bool)
     # windows that a smaller document of this group holds
     order = np.lexsort((runs.text, runs.window_hash))
@@ -161,11 +206,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts, n_buckets = 1 + total // GROUP_BYTES, 1 + 3 * total // BUCKET_BYTES
+    common = common_words(docs, total)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     rows = docs.select(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n_parts)).alias("part"), doc_id.alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    sent = rows.groupBy("part").applyInArrow(lambda t: packed_runs(t, n_buckets), "bucket long, part long, size long, runs binary, holders binary")
+    sent = rows.groupBy("part").applyInArrow(lambda t: packed_runs(t, n_buckets, common), "bucket long, part long, size long, runs binary, holders binary")
     answers = sent.groupBy("bucket").applyInArrow(earlier_elsewhere, "part long, run binary, bits binary")
-    cut = rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(without_passages, "id long, n_words long, n_removed long, text string")
+    cut = rows.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(lambda t, a: without_passages(t, a, common), "id long, n_words long, n_removed long, text string")
     return cut.select(F.when(F.col("id") != LAST_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed", "text")
 
 
