@@ -1,8 +1,9 @@
 import math
+import random
 
 import pytest
 
-from boardfeed.functions.lcs import lcs_similarity
+from boardfeed.functions.lcs import best_matches, close_pairs, lcs_similarity, lcs_with_all
 from boardfeed.plans import linking
 from boardfeed.plans.linking_sql import MATCH_FEED_GIVEN_BEST_SQL, RECOGNISE_LATEST_GIVEN_BEST_SQL
 from tests import brute
@@ -157,3 +158,18 @@ def test_team_crosswalk_equals_counting_every_game(spark, request, which):
     want = {(*k, len(seen), top[k[:2]] == k[2]) for k, seen in votes.items()}
     got = [tuple(r) for r in linking.team_crosswalk(spark, base).select("league", "team", "forecast_name", "n_games", "preferred").collect()]
     assert len(got) == len(want) > 0 and set(got) == want
+
+
+def _words(seed, n):
+    rnd = random.Random(seed)
+    return ["".join(rnd.choice("abcé ") for _ in range(rnd.choice([0, 1, 3, 20, 63, 64, 65, 130]))) for _ in range(n)]
+
+
+def test_one_text_against_all_patterns():
+    patterns, texts = [w for w in _words(1, 40) if len(w) <= 64], sorted(_words(2, 40))
+    for text, found in zip(texts, lcs_with_all(patterns, texts), strict=True):
+        total = [len(p) + len(text) for p in patterns]
+        assert [2 * n / t if t else 1.0 for n, t in zip(found.tolist(), total, strict=True)] == [lcs_similarity(p, text) for p in patterns]
+    sims = {(a, b): lcs_similarity(a, b) for a in patterns for b in texts}
+    best, _ = best_matches(patterns, texts)
+    assert best == [min(texts, key=lambda b: (-sims[a, b], b)) for a in patterns]
