@@ -173,3 +173,9 @@ def test_one_text_against_all_patterns():
     sims = {(a, b): lcs_similarity(a, b) for a in patterns for b in texts}
     best, _ = best_matches(patterns, texts)
     assert best == [min(texts, key=lambda b: (-sims[a, b], b)) for a in patterns]
+
+
+def test_close_pairs_of_long_and_short_texts():
+    left, lookup = sorted(set(_words(3, 40))), sorted(set(_words(4, 40)))
+    exact = {(a, b, lcs_similarity(a, b)) for a in left for b in lookup}
+    assert set(zip(*close_pairs(left, lookup, 0.5), strict=True)) == {p for p in exact if p[2] >= 0.5}
