@@ -127,3 +127,12 @@ def test_functions_give_the_same_on_columns_and_in_sql(spark):
     rows = rows.withColumn("fname", F.lit("eng_2025-2026_cup_2026"))
     both = rows.select(surprise("score").alias("a"), F.expr("surprise(score, w2, w1, w0)").alias("b"), strip_season("fname").alias("c"), F.expr("strip_season(fname)").alias("d"))
     assert both.where("not (a <=> b) or c <> d").collect() == []
+
+
+def test_board_rows_are_not_broadcast(spark, sf001):
+    """Board rows compress so well that Spark takes a table too large for the driver for a small one."""
+    from boardfeed.sources import tables
+
+    linked = results.most_similar_games(tables.forecasts(spark, sf001), tables.snap_rows(spark, sf001))
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 2
