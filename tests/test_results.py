@@ -136,3 +136,9 @@ def test_board_rows_are_not_broadcast(spark, sf001):
     linked = results.most_similar_games(tables.forecasts(spark, sf001), tables.snap_rows(spark, sf001))
     plan = linked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") >= 2
+
+
+def test_leading_pairs_keep_ties(spark):
+    pairs = [("a", "x", 0.5), ("a", "y", 0.9), ("a", "z", 0.9), ("b", "x", 0.1)]
+    scored = spark.createDataFrame([("2026-03-02", *p) for p in pairs], "ko string, forecast_key string, board_key string, sim double").coalesce(1)
+    assert sorted(r.board_key for r in results.leading(scored).collect()) == ["x", "y", "z"]
