@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from boardfeed.functions.lcs import best_matches, close_pairs, lcs_similarity, lcs_with_all
+from boardfeed.functions.lcs import best_matches, close_pairs, lcs_similarity, lcs_with_all, pair_similarities
 from boardfeed.plans import linking
 from boardfeed.plans.linking_sql import MATCH_FEED_GIVEN_BEST_SQL, RECOGNISE_LATEST_GIVEN_BEST_SQL
 from tests import brute
@@ -179,3 +179,10 @@ def test_close_pairs_of_long_and_short_texts():
     left, lookup = sorted(set(_words(3, 40))), sorted(set(_words(4, 40)))
     exact = {(a, b, lcs_similarity(a, b)) for a in left for b in lookup}
     assert set(zip(*close_pairs(left, lookup, 0.5), strict=True)) == {p for p in exact if p[2] >= 0.5}
+
+
+def test_repeated_and_single_pairs_score_alike():
+    left, lookup = _words(5, 12), _words(6, 9)
+    every = [(a, b) for a in left for b in lookup]
+    for pairs in (every, list(zip(left, lookup, strict=False))):
+        assert pair_similarities(*zip(*pairs, strict=True)).tolist() == [lcs_similarity(a, b) for a, b in pairs]
