@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from boardfeed.functions import lcs
 from boardfeed.functions.lcs import best_matches, close_pairs, lcs_similarity, lcs_with_all, pair_similarities
 from boardfeed.plans import linking
 from boardfeed.plans.linking_sql import MATCH_FEED_GIVEN_BEST_SQL, RECOGNISE_LATEST_GIVEN_BEST_SQL
@@ -186,3 +187,19 @@ def test_repeated_and_single_pairs_score_alike():
     every = [(a, b) for a in left for b in lookup]
     for pairs in (every, list(zip(left, lookup, strict=False))):
         assert pair_similarities(*zip(*pairs, strict=True)).tolist() == [lcs_similarity(a, b) for a, b in pairs]
+
+
+def test_only_pairs_that_share_enough_characters_are_aligned(monkeypatch):
+    # made-up names: each resembles one name of the other side and no other
+    left = [chr(97 + i) * 12 + " - " + chr(97 + i) * 9 for i in range(26)]
+    lookup = [name[1:] for name in left]
+    aligned, score = [], lcs._Texts.score
+
+    def counted(self, rows, masks, i, j):
+        aligned.append(len(i))
+        return score(self, rows, masks, i, j)
+
+    monkeypatch.setattr(lcs._Texts, "score", counted)
+    assert lcs.best_matches(left, lookup)[0] == lookup
+    assert len(lcs.close_pairs(left, lookup, 0.8)[0]) == 26
+    assert sum(aligned) <= 4 * 26
