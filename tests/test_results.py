@@ -10,6 +10,7 @@ from boardfeed.functions.columns import strip_season
 from boardfeed.functions.named import register_functions, text_similarity
 from boardfeed.functions.scores import surprise
 from boardfeed.plans import audits, goals, results
+from boardfeed.sources import tables
 from tests import brute
 from tests.oracle import assert_same_rows, duck
 
@@ -131,8 +132,6 @@ def test_functions_give_the_same_on_columns_and_in_sql(spark):
 
 def test_board_rows_are_not_broadcast(spark, sf001):
     """Board rows compress so well that Spark takes a table too large for the driver for a small one."""
-    from boardfeed.sources import tables
-
     linked = results.most_similar_games(tables.forecasts(spark, sf001), tables.snap_rows(spark, sf001))
     plan = linked._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") >= 2
@@ -142,3 +141,13 @@ def test_leading_pairs_keep_ties(spark):
     pairs = [("a", "x", 0.5), ("a", "y", 0.9), ("a", "z", 0.9), ("b", "x", 0.1)]
     scored = spark.createDataFrame([("2026-03-02", *p) for p in pairs], "ko string, forecast_key string, board_key string, sim double").coalesce(1)
     assert sorted(r.board_key for r in results.leading(scored).collect()) == ["x", "y", "z"]
+
+
+def test_busy_hours_are_compared_in_blocks(spark, odd, monkeypatch):
+    monkeypatch.setattr(results, "HOUR_CELL", 5)
+    expected = {f: best and best[0] for f, best in _linked(odd, "true")}
+    linked = results.most_similar_games(tables.forecasts(spark, odd), tables.snap_rows(spark, odd))
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan
+    columns = tables.FORECASTS.names
+    assert {tuple(r[c] for c in columns): r.sim for r in linked.collect()} == pytest.approx(expected)
