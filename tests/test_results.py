@@ -151,3 +151,12 @@ def test_busy_hours_are_compared_in_blocks(spark, odd, monkeypatch):
     assert "FlatMapCoGroupsInPandas" in plan
     columns = tables.FORECASTS.names
     assert {tuple(r[c] for c in columns): r.sim for r in linked.collect()} == pytest.approx(expected)
+
+
+def test_games_of_the_hour_seen_only_before_kickoff_do_not_count(spark):
+    # made-up teams: the same game was on the board before kick-off only, a similar one after it
+    forecasts = spark.sql("SELECT timestamp_ntz '2026-03-02 15:30:00' AS ko, 'Alpha' AS t1, 'Beta' AS t2")
+    seen = [("15:10", "Beta"), ("15:40", "Bets"), ("15:45", "Zulu")]
+    board = spark.createDataFrame([(m, "p", 1, "L", "Alpha", t2, "0 - 0") for m, t2 in seen], "m string, path string, row_no int, league string, t1 string, t2 string, score string")
+    board = board.withColumn("mtime", F.concat(F.lit("2026-03-02 "), "m", F.lit(":00")).cast("timestamp_ntz"))
+    assert [r.found.t2 for r in results.most_similar_games(forecasts, board).collect()] == ["Bets"]
