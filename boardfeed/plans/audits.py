@@ -25,7 +25,8 @@ def agent_disagreement(spark: SparkSession, base: str) -> DataFrame:
         F.window("mtime", "2 minutes")["start"].alias("window_start"), *[strip(c).alias(c) for c in game[1:]],
         F.regexp_replace("path", r"/[^/]*\z", "").alias("agent"), F.struct("mtime", "path", "row_no", "score").alias("row"),
     ).dropna(subset=game[1:])
-    latest = seen.groupBy(*game, "agent").agg(F.max("row").alias("row")).withColumn("plain", normalised_score(strip("row.score")))
+    # dealt out by game, so that one shuffle serves the agents' latest rows and their comparison
+    latest = seen.repartition(*game).groupBy(*game, "agent").agg(F.max("row").alias("row")).withColumn("plain", normalised_score(strip("row.score")))
     together = Window.partitionBy(*game)
     apart = latest.withColumn("differ", F.min("plain").over(together) != F.max("plain").over(together)).where("differ")
     return apart.select(*game, "agent", "row.score", "row.mtime")

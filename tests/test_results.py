@@ -160,3 +160,8 @@ def test_games_of_the_hour_seen_only_before_kickoff_do_not_count(spark):
     board = spark.createDataFrame([(m, "p", 1, "L", "Alpha", t2, "0 - 0") for m, t2 in seen], "m string, path string, row_no int, league string, t1 string, t2 string, score string")
     board = board.withColumn("mtime", F.concat(F.lit("2026-03-02 "), "m", F.lit(":00")).cast("timestamp_ntz"))
     assert [r.found.t2 for r in results.most_similar_games(forecasts, board).collect()] == ["Bets"]
+
+
+def test_agents_are_compared_after_one_shuffle(spark, sf001):
+    plan = audits.agent_disagreement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
