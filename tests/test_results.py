@@ -165,3 +165,8 @@ def test_games_of_the_hour_seen_only_before_kickoff_do_not_count(spark):
 def test_agents_are_compared_after_one_shuffle(spark, sf001):
     plan = audits.agent_disagreement(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_board_rows_of_a_game_are_combined_before_the_shuffle(spark, sf001):
+    plan = results.game_results(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
