@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardfeed.functions.columns import SEASON_PATTERN, strip, strip_season, valid_regex
 from boardfeed.functions.scores import NOT_STARTED, _result
 from boardfeed.operators.reference import reference_pairs, wanted_only
+from boardfeed.operators.snapshots import copies_together, distinct_rows
 from boardfeed.operators.storage import broadcast_if_small
 
 FEED_CHECKS = ["repeated_row", "null_entity", "unparsed_score", "untrimmed_text", "unknown_league", "bad_clock"]
@@ -44,7 +45,7 @@ def feed_quality(rows: DataFrame, league_list: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n")) for n in checks]))
     ).select("col.check", "col.n")
     repeated = (
-        rows.groupBy(*rows.columns)
+        copies_together(rows).groupBy(*rows.columns)
         .agg(F.count(F.lit(1)).alias("_c"))
         .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("n"))
         .select(F.lit("repeated_row").alias("check"), "n")
@@ -99,7 +100,7 @@ def competition_leagues(forecasts: DataFrame, league_list: DataFrame) -> DataFra
 def wanted_without_forecasts(rows: DataFrame, forecasts: DataFrame, league_list: DataFrame) -> DataFrame:
     """Wanted (league, info) pairs seen on the board that no forecast file name matches, with row counts."""
     patterns = reference_pairs(league_list).where(wanted_only())
-    seen = rows.distinct().select(strip("league").alias("league")).groupBy("league").agg(F.count(F.lit(1)).alias("n_rows"))
+    seen = distinct_rows(rows).select(strip("league").alias("league")).groupBy("league").agg(F.count(F.lit(1)).alias("n_rows"))
     on_board = seen.join(broadcast_if_small(patterns), "league", "inner")
     covered = competition_leagues(forecasts, league_list).select("league", "info").distinct()
     return on_board.join(covered, ["league", "info"], "left_anti").select("league", "info", "n_rows")

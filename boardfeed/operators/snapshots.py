@@ -10,9 +10,18 @@ from boardfeed.functions.columns import days_between, local_clock, micros_betwee
 SNAP_COLUMNS = ["path", "row_no", "mtime", "time", "league", "ko", "status", "t1", "score", "t2", "loaded_at"]
 
 
+def copies_together(rows: DataFrame) -> DataFrame:
+    """The rows dealt out so that copies meet, for an aggregation over whole rows.
+
+    Few rows have copies and the files compress well, so an aggregation before
+    the shuffle would hold nearly every row of a large piece of the table.
+    """
+    return rows.repartition("path", "row_no")
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop repeated rows (a capture read twice gives identical rows)."""
-    return rows.distinct()
+    return copies_together(rows).distinct()
 
 
 def latest_capture(rows: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def high_water_mark(rows: DataFrame, since: Column | None = None) -> DataFrame:
 def dedup_with_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct capture row; earliest arrival and number of copies."""
     keys = [c for c in SNAP_COLUMNS if c != "loaded_at"]
-    return rows.groupBy(*keys).agg(
+    return copies_together(rows).groupBy(*keys).agg(
         F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_copies")
     ).select(*keys, "loaded_at", "n_copies")
 
@@ -57,8 +66,7 @@ def clock_check(rows: DataFrame) -> DataFrame:
 def late_captures(rows: DataFrame, max_delay_seconds: float = 7200.0) -> DataFrame:
     """Captures whose first row reached the table more than ``max_delay`` after capture."""
     per_capture = (
-        rows.where(F.col("mtime").isNotNull() & F.col("loaded_at").isNotNull())
-        .distinct()
+        distinct_rows(rows.where(F.col("mtime").isNotNull() & F.col("loaded_at").isNotNull()))
         .groupBy("path", "mtime")
         .agg(F.min("loaded_at").alias("first_loaded"), F.count(F.lit(1)).alias("n_rows"))
     )
@@ -72,7 +80,7 @@ def late_captures(rows: DataFrame, max_delay_seconds: float = 7200.0) -> DataFra
 
 def home_team_clashes(rows: DataFrame) -> DataFrame:
     """Home teams facing more than one opponent in one league on one UTC day."""
-    base = rows.distinct().select(
+    base = distinct_rows(rows).select(
         strip("league").alias("league"), strip("t1").alias("t1"),
         F.to_date("mtime").alias("day"), strip("t2").alias("t2"),
     )

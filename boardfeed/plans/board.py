@@ -27,7 +27,7 @@ LATEST_CAPTURE_SQL = "SELECT DISTINCT * FROM snap_rows WHERE mtime = (SELECT max
 
 def league_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Distinct snapshot rows with the reference info of their trimmed league."""
-    rows = tables.snap_rows(spark, base).distinct()
+    rows = snapshots.distinct_rows(tables.snap_rows(spark, base))
     out = reference.with_league_info(rows, tables.league_list(spark, base))
     return out.select("path", "row_no", "mtime", "league", "league_key", "t1", "t2", "status", "score", "info")
 
