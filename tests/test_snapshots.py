@@ -4,6 +4,7 @@ from boardfeed.plans import board
 
 JOBS = [
     board.late_capture_audit,
+    board.snapshot_rows_dedup,
 ]
 
 
