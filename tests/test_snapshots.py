@@ -1,10 +1,11 @@
 import pytest
 
-from boardfeed.plans import board
+from boardfeed.plans import board, quality
 
 JOBS = [
     board.late_capture_audit,
     board.snapshot_rows_dedup,
+    quality.feed_quality,
 ]
 
 
