@@ -6,6 +6,7 @@ JOBS = [
     board.late_capture_audit,
     board.snapshot_rows_dedup,
     quality.feed_quality,
+    board.league_enrich,
 ]
 
 
