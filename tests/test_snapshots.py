@@ -7,6 +7,7 @@ JOBS = [
     board.snapshot_rows_dedup,
     quality.feed_quality,
     board.league_enrich,
+    quality.wanted_leagues_without_forecasts,
 ]
 
 
