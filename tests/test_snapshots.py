@@ -8,6 +8,7 @@ JOBS = [
     quality.feed_quality,
     board.league_enrich,
     quality.wanted_leagues_without_forecasts,
+    board.entity_key_clash,
 ]
 
 
