@@ -9,6 +9,8 @@ of one window per agent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,26 +64,22 @@ def league_activity(spark: SparkSession, base: str) -> DataFrame:
     counting as a value; changes are the previous-only change feed's rows.
     """
     rows = tables.snap_rows(spark, base)
-    day = F.to_date("mtime")
-    activity = (
-        rows.distinct()
-        .select(strip("league").alias("league"), day.alias("day"), "path", strip("t1").alias("_t1"), strip("t2").alias("_t2"))
-        .groupBy("league", "day")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("path").alias("n_captures"),
-            F.countDistinct(F.struct("_t1", "_t2")).alias("n_games"),
-        )
-    )
-    changed = (
-        changes.detect_changes(rows, changes.GAME, "lag")
-        .groupBy(strip("league").alias("_l"), day.alias("_d"))
-        .agg(F.count(F.lit(1)).alias("n_changes"))
-    )
-    joined = activity.join(
-        changed, activity["league"].eqNullSafe(changed["_l"]) & (activity["day"] == changed["_d"]), "left"
-    )
-    return joined.select("league", "day", "n_rows", "n_captures", "n_games", F.coalesce("n_changes", F.lit(0)).cast("bigint").alias("n_changes"))
+    of_day = [strip("league").alias("league"), F.to_date("mtime").alias("day")]
+    # A league's rows of an hour stay together: copies meet there, and so do most
+    # neighbouring observations. Whole rows are therefore shuffled only once.
+    whole = changes.with_buckets(rows, changes.GAME).repartition("_e0", "_b").distinct()
+    # copies don't change these; most repeats go before the shuffle
+    captures = rows.select(*of_day, "path").distinct()
+    games = rows.select(*of_day, strip("t1").alias("_t1"), strip("t2").alias("_t2")).distinct()
+    counts = {
+        "n_rows": (whole.select(*of_day), F.count(F.lit(1))),
+        "n_captures": (captures, F.count("path")),
+        "n_games": (games, F.count(F.lit(1))),
+        "n_changes": (changes.detect_changes(whole).select(*of_day), F.count("day")),
+    }
+    parts = [df.groupBy("league", "day").agg(n.alias(c)) for c, (df, n) in counts.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.groupBy("league", "day").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 _GAME = f"PARTITION BY {t('league')}, {t('t1')} ORDER BY mtime, row_no, path"
