@@ -185,3 +185,19 @@ def test_few_pages_are_parsed_at_once():
     assert [r["path"] for r in parsed] == [str(i) for i in range(n)]
     assert [r["has_table"] for r in parsed] == [True] * (n - 2) + [False] * 2
     assert parsed[0]["rows"][0] == {"row_no": 1, "league": "L", "ko": "10:00", "status": None, "t1": None, "score": None, "t2": None}
+
+
+def _save_pages(spark, folder):
+    """Made-up pages, more than are parsed at once: with a game, without a table and without rows in turn."""
+    texts = ["<table><tr><td>L</td><td>10:00</td></tr></table>", "<p>busy</p>", "<table></table>"]
+    found = [(f"p{i:03}", texts[i % 3]) for i in range(3 * pages.PAGES_AT_ONCE)]
+    df = spark.createDataFrame(found, "path string, html string")
+    at = F.lit("2026-03-01 10:00:00").cast("timestamp_ntz")
+    df.select("path", at.alias("mtime"), F.octet_length("html").cast("long").alias("length"), "html").coalesce(1).write.parquet(f"{folder}/snap_pages.parquet")
+    return [p for p, _ in found]
+
+
+def test_quarantine_lists_pages_of_every_part_of_a_batch(spark, scratch_dir):
+    paths = _save_pages(spark, scratch_dir)
+    got = {r.path: r.reason for r in jobs.page_quarantine(spark, scratch_dir).collect()}
+    assert got == {p: ("no_table", "no_rows")[i % 3 - 1] for i, p in enumerate(paths) if i % 3}
