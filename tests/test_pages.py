@@ -201,3 +201,9 @@ def test_quarantine_lists_pages_of_every_part_of_a_batch(spark, scratch_dir):
     paths = _save_pages(spark, scratch_dir)
     got = {r.path: r.reason for r in jobs.page_quarantine(spark, scratch_dir).collect()}
     assert got == {p: ("no_table", "no_rows")[i % 3 - 1] for i, p in enumerate(paths) if i % 3}
+
+
+def test_ingest_reports_pages_of_every_part_of_a_batch(spark, scratch_dir):
+    paths = _save_pages(spark, scratch_dir)
+    got = {r.path: (r.outcome, r.n_rows) for r in jobs.snapshot_ingest(spark, scratch_dir).collect()}
+    assert got == {p: (("parsed", 1), ("no_table", 0), ("empty", 0))[i % 3] for i, p in enumerate(paths)}
