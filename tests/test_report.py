@@ -65,6 +65,21 @@ def test_surprise_zero_and_null_weights(spark):
     assert got[0] == math.inf and math.isnan(got[1]) and got[2] is None and got[3] == -100.0
 
 
+def test_sections_and_surprise_compile(spark):
+    from pyspark.sql import functions as F
+
+    from boardfeed.operators.report import with_sections
+
+    weights = {"w2": F.lit(0.5) + F.rand() * 0, "w1": F.lit(0.3), "w0": F.lit(0.2)}
+    linked = spark.range(4).select(F.concat("id", F.lit(" - 1")).alias("score"), (F.col("id") < 3).alias("mtch")).withColumns(weights)
+    spark.conf.set("spark.sql.codegen.fallback", "false")  # fail instead of interpreting what is too large to compile
+    try:
+        got = [(r.section, r.like) for r in with_sections(linked).orderBy("score").collect()]
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert got == [("matched", 92.0), ("matched", 51.0), ("matched", 0.0), ("league_only", None)]
+
+
 def test_run_writes_report_then_commits_mark(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     marks_out = os.path.join(scratch_dir, "marks")
