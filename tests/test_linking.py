@@ -126,6 +126,35 @@ def test_blocked_match_falls_back_to_exact_without_shared_grams(spark):
     assert left.where(F.col("key").isNotNull()).count() == 2
 
 
+def test_blocked_match_never_stores_candidate_pairs(spark, monkeypatch):
+    from boardfeed.operators import matching
+
+    stored, materialize = [], matching.materialize
+    monkeypatch.setattr(matching, "materialize", lambda df: stored.append(df) or materialize(df))
+    # made-up keys that all share a trigram
+    left = spark.createDataFrame([(f"Carrow {i} - Dunmere",) for i in range(30)], "key string")
+    look = spark.createDataFrame([(f"Carrow {i} - Dunmore",) for i in range(20)], "key string")
+    got = matching.blocked_best_match_keys(left, look).collect()
+    assert {r.n_candidates for r in got} == {20}
+    assert not [df for df in stored if "Join" in df._jdf.queryExecution().optimizedPlan().toString()]
+
+
+def test_shared_trigrams_are_those_of_the_key_grams(spark):
+    import numpy as np
+    from boardfeed.functions.grams import SharedTrigrams
+    from boardfeed.operators.matching import key_grams
+
+    left, lookup, ignored = ["", "ab", "abcabc", "xéab", "b cab"], ["", "ab", "abc", "cab b", "éabc"], ["cab"]
+    grams = {t: set() for t in left + lookup}
+    for r in key_grams(spark.createDataFrame([(t,) for t in grams], "key string")).collect():
+        grams[r.key] |= {r.gram} - set(ignored)
+    for least in (1, 2):
+        shared = SharedTrigrams(left, lookup, ignored, least)
+        want = [[len(grams[a] & grams[b]) >= least for b in lookup] for a in left]
+        assert shared(np.arange(5), slice(0, 5)).tolist() == want
+        assert shared.counts.tolist() == [sum(row) for row in want]
+
+
 def _trim(text):
     return None if text is None else text.strip(" \t\n\r\f\v")
 
