@@ -126,6 +126,19 @@ def test_blocked_match_falls_back_to_exact_without_shared_grams(spark):
     assert left.where(F.col("key").isNotNull()).count() == 2
 
 
+def test_keys_that_the_lookup_holds_are_not_compared(spark, monkeypatch):
+    from boardfeed.operators import matching
+
+    compared, grid = [], matching._grid
+    monkeypatch.setattr(matching, "_grid", lambda spark, n_left, n_look: compared.append(n_left) or grid(spark, n_left, n_look))
+    look = spark.createDataFrame([("Aldenholt - Brinmoor",), ("Carrow - Dunmere",), ("",)], "key string")
+    left = spark.createDataFrame([("Aldenholt - Brinmoor",), ("Carow - Dunmere",), ("",), (None,)], "key string")
+    got = {tuple(r) for r in matching.best_match_keys(left, look).collect()}
+    assert got == {("Aldenholt - Brinmoor",) * 2 + (1.0,), ("Carow - Dunmere", "Carrow - Dunmere", 30 / 31), ("", "", 1.0), (None, None, None)}
+    assert compared == [1]
+    assert {tuple(r) for r in matching.best_match_keys(look, look).collect()} == {(r.key, r.key, 1.0) for r in look.collect()}
+
+
 def test_blocked_match_never_stores_candidate_pairs(spark, monkeypatch):
     from boardfeed.operators import matching
 
@@ -232,3 +245,16 @@ def test_only_pairs_that_share_enough_characters_are_aligned(monkeypatch):
     assert lcs.best_matches(left, lookup)[0] == lookup
     assert len(lcs.close_pairs(left, lookup, 0.8)[0]) == 26
     assert sum(aligned) <= 4 * 26
+
+
+def test_pairs_are_bounded_once(monkeypatch):
+    left, lookup = _words(7, 30), sorted(set(_words(8, 30)))
+    bounded, bounds = [], lcs._Texts.bounds
+
+    def counted(self, rows, cols):
+        bounded.append(len(rows) * len(self.tlens[cols]))
+        return bounds(self, rows, cols)
+
+    monkeypatch.setattr(lcs._Texts, "bounds", counted)
+    lcs.best_matches(left, lookup)
+    assert sum(bounded) == len(left) * len(lookup)
